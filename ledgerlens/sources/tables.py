@@ -68,7 +68,7 @@ def upsert(
     ``rows`` must hold each key once and carry ``partition_col``.
     """
     if not path_exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
     stored = spark.read.schema(schema).parquet(path)
     touched = rows.select(partition_col).distinct()
@@ -77,8 +77,11 @@ def upsert(
     # Materialise in the reliable checkpoint folder before the touched partitions
     # are overwritten, which also cuts the lineage back to the files being replaced.
     merged = kept.unionByName(rows.select(*schema.fieldNames())).checkpoint()
+    # Rebalance by partition value: few files per partition, and adaptive
+    # execution can still split a partition value that holds many rows.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
