@@ -22,3 +22,8 @@ def epoch_micros(ts: Column | str) -> Column:
 def hour_index(ts: Column | str, hours: int = 1) -> Column:
     """Index of the ``hours``-long bucket holding ``ts``, counted from the epoch."""
     return F.floor(epoch_micros(ts) / F.lit(hours * MICROS_PER_HOUR)).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock timestamp that lies ``micros`` microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
