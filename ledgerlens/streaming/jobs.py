@@ -5,10 +5,9 @@
 * ``recognition_stream_texts``: each document's final recognised text.
 * ``scan_stream_outcomes``: new scanned files checked as they land.
 
-None of them drops late rows: alerts, texts and scan outcomes keep no
-streaming state at all (their keyed tables are the state), and the hourly
-counts hold state until the watermark, which is set longer than the latest
-an audit row can be appended.
+None of them drops late rows or keeps unbounded streaming state: each writes
+its micro-batches through ``foreachBatch`` into keyed tables that are the
+state, merged so that replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.timefn import epoch_micros, from_epoch_micros
+from ledgerlens import schemas
 from ledgerlens.operators import documents, ocr, outcomes
 from ledgerlens.plans import jobs
-from ledgerlens.sources.tables import path_exists, upsert
+from ledgerlens.sources.tables import day_partition, path_exists, upsert
 from ledgerlens.streaming.sinks import start
 
 # ------------------------------------------------------------------ alerts
@@ -56,43 +55,64 @@ HOURLY = T.StructType([
 ])
 
 
+LOG_ROWS = T.StructType(
+    [f for f in schemas.VALIDATION_LOG.fields] + [T.StructField("check_day", T.StringType())]
+)
+
+
 def hourly_check_counts_stream(
     spark: SparkSession,
     log: DataFrame,
     output_path: str,
+    rows_path: str,
     checkpoint: str,
-    lateness: str = "150 days",
     **trigger,
 ) -> StreamingQuery:
     """Checks and failures per hour of check time, identical rows counted once.
 
-    The watermark on the check time bounds the de-duplication and count state;
-    ``lateness`` must exceed the longest delay of an append (four months).
-    Changed hours are written in update mode and merged by hour.
+    No row is dropped for lateness, however late it arrives. Each micro-batch
+    adds its rows not seen before to a table of distinct rows (partitioned by
+    check day, so only the days the batch touches are read), then recounts the
+    hours it touched from that table and merges them into the output by hour.
+    Replaying a batch adds no rows and recounts the same hours, so restarts and
+    retries never double count.
     """
-    # Watermarks need an instant: ``_event`` is the wall-clock check time read as
-    # UTC, so its one-hour windows are exactly the hours of the stored time.
-    event = F.timestamp_micros(epoch_micros("date_of_check"))
-    rows = (
-        log.where(F.col("date_of_check").isNotNull())
-        .withColumn("_event", event)
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["company", "validation_success", "comments", "date_of_check", "total_cost", "_event"])
-    )
-    vs = F.col("validation_success")
-    counts = rows.groupBy(F.window("_event", "1 hour").alias("_w")).agg(
-        F.count(vs).alias("checks"), F.count_if(~vs).alias("failures")
-    )
+    cols = schemas.VALIDATION_LOG.fieldNames()
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        hour = from_epoch_micros(F.unix_micros(F.col("_w.start")))
-        # One row per hour is small: month partitions keep each merge to a few files.
-        changed = batch.select(hour.alias("hour"), "checks", "failures").withColumn(
-            "hour_month", F.date_format("hour", "yyyy-MM")
+        rows = (
+            batch.where(F.col("date_of_check").isNotNull()).select(*cols).distinct()
+            .withColumn("check_day", day_partition("date_of_check"))
+            .checkpoint()
+        )
+        if path_exists(spark, rows_path):
+            seen = spark.read.schema(LOG_ROWS).parquet(rows_path)
+            seen = seen.join(rows.select("check_day").distinct(), "check_day", "left_semi")
+            same = [rows[c].eqNullSafe(seen[c]) for c in cols]
+            new = rows.join(seen, same, "left_anti")
+        else:
+            new = rows
+        new.write.mode("append").partitionBy("check_day").parquet(rows_path)
+
+        hours = rows.select("check_day", F.date_trunc("hour", "date_of_check").alias("_h")).distinct()
+        stored = spark.read.schema(LOG_ROWS).parquet(rows_path).join(
+            hours.select("check_day").distinct(), "check_day", "left_semi"
         )
-        upsert(spark, changed, output_path, ["hour"], "hour_month", HOURLY)
+        vs = F.col("validation_success")
+        counts = (
+            stored.withColumn("_h", F.date_trunc("hour", "date_of_check"))
+            .join(hours.select("_h"), "_h", "left_semi")
+            .groupBy("_h")
+            .agg(F.count(vs).alias("checks"), F.count_if(~vs).alias("failures"))
+            .select(
+                F.col("_h").cast("timestamp_ntz").alias("hour"), "checks", "failures",
+                F.date_format("_h", "yyyy-MM").alias("hour_month"),
+            )
+        )
+        # One row per hour is small: month partitions keep each merge to a few files.
+        upsert(spark, counts, output_path, ["hour"], "hour_month", HOURLY)
 
-    return start(counts, write, checkpoint, output_mode="update", **trigger)
+    return start(log, write, checkpoint, **trigger)
 
 
 def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
