@@ -128,7 +128,7 @@ def cost_zscore_anomalies(log: DataFrame, min_rows: int = 30, threshold: float =
         rows.join(stats, "company_key")
         .where(F.abs(F.col("_x") - F.col("_mean")) > F.lit(threshold) * F.col("_std"))
         .select("company_key", "date_of_check", "total_cost", "validation_success", z.alias("z"))
-        .dropDuplicates(["company_key", "date_of_check", "total_cost", "validation_success"])
+        .distinct()
     )
 
 

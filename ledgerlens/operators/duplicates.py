@@ -26,7 +26,7 @@ def duplicate_texts(texts: DataFrame, key: str = "doc_path") -> DataFrame:
     rows = (
         texts.where(F.col("text") != "")
         .select(key, text_digest().alias("_h"), F.length("text").alias("_len"))
-        .dropDuplicates([key])
+        .distinct()
     )
     agg = rows.groupBy("_h").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -84,8 +84,8 @@ def near_duplicate_pairs(
         texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text"), "text", "_sh"
     ).drop("text")
     # One representative per distinct text; its members are expanded at the end.
-    members = docs.select(key, "_h").dropDuplicates([key])
-    shingles = docs.select("_h", "_sh").dropDuplicates(["_h"])
+    members = docs.select(key, "_h").distinct()
+    shingles = docs.select("_h", "_sh").distinct()
 
     # MinHash signature as plain hash aggregations over exploded shingles: the
     # partial aggregation leaves one row per text and partition before the shuffle.

@@ -39,9 +39,12 @@ def invoice_features(
 
     Rows sharing a key are copies of one document, so the fields are extracted
     first and only the small extracted values are shuffled to drop the copies;
-    the texts themselves never cross the network.
+    the texts themselves never cross the network. Because copies agree in every
+    column, a plain ``distinct`` does it: a code-generated hash aggregation on
+    the map side and the reduce side, where keeping "any row per key" would
+    need a sort-based aggregation.
     """
-    return extract_fields(texts, key, text_col, patterns).dropDuplicates([key])
+    return extract_fields(texts, key, text_col, patterns).distinct()
 
 
 def field_coverage(features: DataFrame, fields: tuple[str, ...]) -> DataFrame:

@@ -43,7 +43,7 @@ def assemble_texts(responses: DataFrame) -> DataFrame:
     """
     return responses.select(
         *POLL_KEY, "document_path", "status", assembled_text().alias("text")
-    ).dropDuplicates(POLL_KEY)
+    ).distinct()
 
 
 def _is_final(status: Column) -> Column:
@@ -51,7 +51,7 @@ def _is_final(status: Column) -> Column:
 
 
 def status_summary(responses: DataFrame) -> DataFrame:
-    polls = responses.select(*POLL_KEY, "document_path", "status").dropDuplicates(POLL_KEY)
+    polls = responses.select(*POLL_KEY, "document_path", "status").distinct()
     return polls.groupBy("status").agg(
         F.count(F.lit(1)).alias("polls"),
         F.countDistinct("operation_id").alias("operations"),

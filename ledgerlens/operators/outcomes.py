@@ -1,7 +1,8 @@
 """Checking outcomes to audit rows, alerts, quarantine and summaries.
 
 Outcome rows are keyed by (invoice_ref, checked_at): one check of one invoice
-in one run. Re-delivered copies share that key and are dropped first.
+in one run. Re-delivered copies share that key and every other value, so they
+are dropped with a hash-aggregated ``distinct``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
-    return outcomes.dropDuplicates(OUTCOME_KEY)
+    return outcomes.distinct()
 
 
 def success_flags(outcomes: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def labelled_checks(log: DataFrame) -> DataFrame:
         & F.col("validation_success").isNotNull()
     ).select(
         "company_key", "date_of_check", "total_cost", (~F.col("validation_success")).alias("failure")
-    ).dropDuplicates(["company_key", "date_of_check", "total_cost", "failure"])
+    ).distinct()
 
 
 def company_encoding(train: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
@@ -122,4 +122,4 @@ def anomaly_scores(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
         "company_key", "date_of_check", "total_cost", "validation_success",
         cost_score.alias("cost_score"), time_score.alias("time_score"),
         (cost_score + time_score).alias("anomaly_score"),
-    ).dropDuplicates(["company_key", "date_of_check", "total_cost", "validation_success"])
+    ).distinct()

@@ -17,7 +17,7 @@ def vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature hand-over, one row per invoice, with the name as ``vendor_name``."""
     fields = read_table(spark, tables_dir, "invoice_fields").withColumnRenamed("name", "vendor_name")
-    return fields.dropDuplicates(["doc_path"])
+    return fields.distinct()
 
 
 def vendor_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def invoice_validation_job(
     checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
 ) -> DataFrame:
     """Feature hand-over plus vendor snapshot to the quoted outcome file."""
-    features = files.read_features(spark, features_path).dropDuplicates(["doc_path"])
+    features = files.read_features(spark, features_path).distinct()
     vendors = read_vendor_snapshot(spark, snapshot_path)
     checked = validate.validate(features, vendors).select(
         F.col("doc_path").alias("invoice_ref"), "vendor_name", "status_code",
@@ -288,7 +288,7 @@ def _fresh(spark: SparkSession, name: str) -> str:
 def run_text_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every distinct invoice text and read the staged table back."""
     path = _fresh(spark, "text-staging")
-    texts = read_table(spark, tables_dir, "invoice_texts").dropDuplicates(["doc_path"])
+    texts = read_table(spark, tables_dir, "invoice_texts").distinct()
     files.stage_texts(texts, path)
     return files.read_staged_texts(spark, path)
 
