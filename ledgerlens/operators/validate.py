@@ -74,16 +74,10 @@ def validate(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") ->
 
     ``invoices`` holds one row per ``key`` with the four extracted fields.
     """
-    m = match_first_vendor(invoices, vendors)
-    code = status_code()
-    return m.select(
-        key,
-        "vendor_name",
-        F.when(code.isin(codes.NO_NAME, codes.UNKNOWN_VENDOR), F.lit(None))
-        .otherwise(F.col("vendor.vendor_id"))
-        .cast("bigint")
-        .alias("vendor_id"),
-        code.alias("status_code"),
+    # A null name has a null key and matches no vendor, so the chosen vendor is
+    # null exactly for codes 0 and -1.
+    return match_first_vendor(invoices, vendors).select(
+        key, "vendor_name", F.col("vendor.vendor_id").alias("vendor_id"), status_code().alias("status_code")
     )
 
 
