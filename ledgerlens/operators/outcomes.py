@@ -98,3 +98,34 @@ def status_summary(outcomes: DataFrame) -> DataFrame:
     # The aggregate holds one row per code, so a global window over it is tiny.
     total = F.sum("checks").over(Window.partitionBy(F.lit(0)))
     return agg.withColumn("share", F.col("checks") / total)
+
+
+def daily_alert_volume(outcomes: DataFrame) -> DataFrame:
+    """Alerts per calendar day of the check time, split by reason."""
+    code = F.col("status_code")
+    alerts = outcomes.where(codes.needs_alert(code))
+    return alerts.groupBy(F.to_date("checked_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(code == codes.ACCOUNT_DIFFERS).alias("account_alerts"),
+        F.count_if(code == codes.EMAIL_DIFFERS).alias("email_alerts"),
+        F.count_if(code == codes.PHONE_DIFFERS).alias("phone_alerts"),
+    )
+
+
+def changed_rechecks(outcomes: DataFrame) -> DataFrame:
+    """Re-checks whose status differs from the invoice's previous check.
+
+    The window is per invoice, and an invoice is checked a handful of times,
+    so every window partition is small.
+    """
+    w = Window.partitionBy("invoice_ref").orderBy("checked_at")
+    prev = outcomes.select(
+        "invoice_ref",
+        F.lag("checked_at").over(w).alias("previous_checked_at"),
+        "checked_at",
+        F.lag("status_code").over(w).alias("previous_code"),
+        "status_code",
+    )
+    return prev.where(
+        F.col("previous_checked_at").isNotNull() & ~F.col("previous_code").eqNullSafe(F.col("status_code"))
+    )

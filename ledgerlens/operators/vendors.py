@@ -122,3 +122,10 @@ def link_values(vendors: DataFrame) -> DataFrame:
     ).where(F.col("value") != "")
     contacts = _contact_values(vendors, named_only=False).select("vendor_id", "field", "value")
     return names.unionByName(contacts)
+
+
+def dormant_vendors(vendors: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Named vendors that no invoice names (an anti-join on the matching rule)."""
+    names = invoices.where(F.col("vendor_name").isNotNull()).select(name_key("vendor_name").alias("_k")).distinct()
+    named = vendors.where(F.col("name").isNotNull()).withColumn("_k", F.lower("name"))
+    return named.join(names, "_k", "left_anti").select("vendor_id", "name")

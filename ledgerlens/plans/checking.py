@@ -84,6 +84,11 @@ def near_duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.near_duplicate_pairs(read_table(spark, tables_dir, "invoice_texts"))
 
 
+def dormant_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor records that no invoice of the hand-over names: candidates for clean-up."""
+    return vendors.dormant_vendors(vendor_master(spark, tables_dir), invoice_fields(spark, tables_dir))
+
+
 VENDOR_FIRST_MATCH_SQL = f"""
 SELECT name_key, vendor_id, name, bank_account, email, phone_number, vendors_sharing
 FROM ({q.first_vendor()})"""
@@ -171,3 +176,8 @@ SELECT min(doc_path) AS first_path, count(*) AS copies, list_sort(list(doc_path)
   CAST(length(text) AS INTEGER) AS text_length
 FROM (SELECT DISTINCT doc_path, text FROM invoice_texts WHERE text <> '')
 GROUP BY text HAVING count(*) >= 2"""
+
+DORMANT_VENDORS_SQL = f"""
+SELECT vendor_id, name FROM vendor_records v
+WHERE name IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM invoice_fields i WHERE i.name IS NOT NULL AND {q.key('i.name')} = lower(v.name))"""

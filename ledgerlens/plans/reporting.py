@@ -54,6 +54,16 @@ def status_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.status_summary(checking_outcomes(spark, tables_dir))
 
 
+def daily_alert_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many alerts each day's checks raised, by reason."""
+    return o.daily_alert_volume(checking_outcomes(spark, tables_dir))
+
+
+def changed_rechecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose re-check gave another status than the check before it."""
+    return o.changed_rechecks(checking_outcomes(spark, tables_dir))
+
+
 _O = q.DISTINCT_OUTCOMES
 
 SUCCESS_FLAGS_SQL = f"""
@@ -93,3 +103,17 @@ STATUS_CODE_SUMMARY_SQL = f"""
 SELECT status_code, count(*) AS checks, count(DISTINCT invoice_ref) AS invoices,
   count(*) / sum(count(*)) OVER () AS share
 FROM {_O} GROUP BY status_code"""
+
+DAILY_ALERT_VOLUME_SQL = f"""
+SELECT CAST(checked_at AS DATE) AS day, count(*) AS alerts,
+  count(*) FILTER (WHERE status_code = 2) AS account_alerts,
+  count(*) FILTER (WHERE status_code = 3) AS email_alerts,
+  count(*) FILTER (WHERE status_code = 4) AS phone_alerts
+FROM {_O} WHERE status_code IN (2, 3, 4) GROUP BY 1"""
+
+CHANGED_RECHECKS_SQL = f"""
+SELECT invoice_ref, previous_checked_at, checked_at, previous_code, status_code FROM (
+  SELECT invoice_ref, lag(checked_at) OVER w AS previous_checked_at, checked_at,
+         lag(status_code) OVER w AS previous_code, status_code
+  FROM {_O} WINDOW w AS (PARTITION BY invoice_ref ORDER BY checked_at))
+WHERE previous_checked_at IS NOT NULL AND previous_code IS DISTINCT FROM status_code"""

@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from ledgerlens import schemas
 
 
+# Largest number of touched partitions that an upsert names in a literal filter.
+MAX_PRUNING_VALUES = 10_000
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -72,7 +76,13 @@ def upsert(
         return
     stored = spark.read.schema(schema).parquet(path)
     touched = rows.select(partition_col).distinct()
-    stored = stored.join(touched, partition_col, "left_semi")
+    # The touched partition values are few (the days of one batch): as a literal
+    # filter they prune the scan to those partitions before any file is opened.
+    values = [r[0] for r in touched.limit(MAX_PRUNING_VALUES + 1).collect()]
+    if len(values) <= MAX_PRUNING_VALUES:
+        stored = stored.where(F.col(partition_col).isin(values))
+    else:
+        stored = stored.join(touched, partition_col, "left_semi")
     kept = stored.join(rows.select(*keys), keys, "left_anti")
     # Materialise in the reliable checkpoint folder before the touched partitions
     # are overwritten, which also cuts the lineage back to the files being replaced.

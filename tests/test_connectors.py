@@ -120,3 +120,17 @@ def test_history_append_adds_rows(spark, tables, scratch):
     profiles = spark.read.parquet(f"{tables}/company_profiles.parquet")
     jobs.history_seed_job(spark, profiles, f"{scratch}/h", n=10)
     assert jobs.history_seed_job(spark, profiles, f"{scratch}/h", n=10).count() == 20
+
+
+def test_folder_listing_reads_no_bytes(spark, scratch):
+    from ledgerlens.operators.documents import list_folder
+
+    folder = f"{scratch}/scan"
+    os.makedirs(folder)
+    for name in ("SCN1.pdf", "extracted_1.csv", "_SUCCESS_2", "SCN3.JPG"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x")
+    listed = list_folder(spark, folder)
+    assert sorted(os.path.basename(r["path"]) for r in listed.collect()) == ["SCN1.pdf", "SCN3.JPG"]
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
