@@ -22,15 +22,17 @@ def first_vendor_per_name(vendors: DataFrame) -> DataFrame:
     """One vendor per case-folded (not stripped) name: the lowest ``vendor_id`` wins.
 
     Duplicates registered under the same name in other letter case otherwise
-    make the chosen vendor arbitrary. ``min`` over a struct led by the unique
-    ``vendor_id`` picks the whole lowest-id row in one partial/final aggregation.
+    make the chosen vendor arbitrary. The lowest id per name is a hash
+    aggregation over (name key, id) pairs; the chosen rows are then fetched by
+    their unique id, so no sort-based aggregation over whole rows is needed.
     """
-    keyed = vendors.where(F.col("name").isNotNull()).withColumn("name_key", F.lower("name"))
-    agg = keyed.groupBy("name_key").agg(
-        F.min(F.struct(*VENDOR_FIELDS)).alias("v"),
-        F.count(F.lit(1)).alias("vendors_sharing"),
+    keyed = vendors.where(F.col("name").isNotNull()).select("vendor_id", F.lower("name").alias("name_key"))
+    chosen = keyed.groupBy("name_key").agg(
+        F.min("vendor_id").alias("vendor_id"), F.count(F.lit(1)).alias("vendors_sharing")
+    )
+    return chosen.join(vendors.select(*VENDOR_FIELDS), "vendor_id").select(
+        "name_key", *VENDOR_FIELDS, "vendors_sharing"
     )
-    return agg.select("name_key", *[F.col(f"v.{c}").alias(c) for c in VENDOR_FIELDS], "vendors_sharing")
 
 
 def invoice_name_matches(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") -> DataFrame:

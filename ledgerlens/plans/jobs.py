@@ -267,7 +267,11 @@ def text_check_from_results(
     Documents whose requests never reached a final status are kept with a null
     final status and code 0, and are also written to a report of their own.
     """
-    latest = ocr.latest_recognition(responses)
+    # Stage the chosen texts once; the check and the status join both read the stage.
+    files.write_parquet(
+        ocr.latest_recognition(responses).select("document_path", "final_status", "text"), f"{out_dir}/texts"
+    )
+    latest = spark.read.parquet(f"{out_dir}/texts")
     checked = check_invoices(latest.select("document_path", "text"), vendors, checked_at, key="document_path")
     result = checked.join(latest.select("document_path", "final_status"), "document_path").select(
         "document_path", "final_status", "vendor_name", "status_code", "validation_success",

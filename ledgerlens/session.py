@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after coalescing; with adaptive
+    # execution spark.sql.shuffle.partitions is only the starting count, so set
+    # it high on a large cluster (input bytes / 256 MB) and let AQE shrink it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rows can hold whole documents; keep Arrow batches into Python small.
