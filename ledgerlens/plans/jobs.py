@@ -25,7 +25,9 @@ from ledgerlens.plans.reporting import ALERT_OUTBOX_SQL, AUDIT_RECORDS_SQL
 from ledgerlens.sources import files, jdbc
 from ledgerlens.sources.tables import day_partition, read_table, upsert, work_dir
 
-DEFAULT_CHECKED_AT = "2025-01-01 00:00:00"
+# Check time of the reports over the stored tables, so their rows are reproducible.
+# Jobs called without a check time use the time the run starts.
+REPORT_CHECKED_AT = "2025-01-01 00:00:00"
 OUTBOX_KEY = ["invoice_ref", "checked_at"]
 AUDIT_KEY = ["invoice_ref", "date_of_check"]
 # Keyed tables are partitioned by the calendar day of their check time, so a
@@ -36,7 +38,7 @@ AUDIT_TABLE = T.StructType(schemas.AUDIT_RECORDS.fields + [DAY])
 
 
 def checked_at_column(checked_at: str | dt.datetime | None) -> F.Column:
-    """The run's check time: one value for every row of a run."""
+    """The run's check time: one value for every row of a run (the query start if None)."""
     if checked_at is None:
         return F.current_timestamp().cast("timestamp_ntz")
     return F.lit(str(checked_at)).cast("timestamp_ntz")
@@ -101,7 +103,7 @@ def invoice_validation_job(
     features_path: str,
     snapshot_path: str,
     outcomes_path: str,
-    checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
+    checked_at: str | dt.datetime | None = None,
 ) -> DataFrame:
     """Feature hand-over plus vendor snapshot to the quoted outcome file."""
     features = files.read_features(spark, features_path).distinct()
@@ -182,7 +184,7 @@ def history_seed_job(
 # ---------------------------------------------------------------- whole runs
 
 def check_invoices(
-    texts: DataFrame, vendors: DataFrame, checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
+    texts: DataFrame, vendors: DataFrame, checked_at: str | dt.datetime | None = None,
     key: str = "doc_path",
 ) -> DataFrame:
     """Texts and vendors to one outcome per document: code, flag, comment and check time."""
@@ -208,7 +210,7 @@ def invoice_check_batch(
     texts: DataFrame,
     vendors: DataFrame,
     out_dir: str,
-    checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
+    checked_at: str | dt.datetime | None = None,
     sender: str = "invoice-checks@example.com",
     recipient: str = "accounts-payable@example.com",
 ) -> DataFrame:
@@ -226,7 +228,7 @@ def scan_to_outcome_run(
     listing: DataFrame,
     vendors: DataFrame,
     out_dir: str,
-    checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
+    checked_at: str | dt.datetime | None = None,
     recogniser_factory: Callable[[], documents.Recogniser] = documents.Utf8TextRecogniser,
     deadline_seconds: float = 60.0,
     sender: str = "invoice-checks@example.com",
@@ -260,7 +262,7 @@ def text_check_from_results(
     responses: DataFrame,
     vendors: DataFrame,
     out_dir: str,
-    checked_at: str | dt.datetime | None = DEFAULT_CHECKED_AT,
+    checked_at: str | dt.datetime | None = None,
 ) -> DataFrame:
     """Recogniser responses to one outcome per document, written keyed by document_path.
 
@@ -352,19 +354,19 @@ def run_history_seed_job(spark: SparkSession, tables_dir: str, n: int = 100, see
 def run_invoice_check_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = read_table(spark, tables_dir, "invoice_texts")
     vendors = read_table(spark, tables_dir, "vendor_records")
-    return invoice_check_batch(spark, texts, vendors, _fresh(spark, "invoice-check-batch"))
+    return invoice_check_batch(spark, texts, vendors, _fresh(spark, "invoice-check-batch"), REPORT_CHECKED_AT)
 
 
 def run_scan_to_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, "invoice_files")
     vendors = read_table(spark, tables_dir, "vendor_records")
-    return scan_to_outcome_run(spark, listing, vendors, _fresh(spark, "scan-to-outcome"))
+    return scan_to_outcome_run(spark, listing, vendors, _fresh(spark, "scan-to-outcome"), REPORT_CHECKED_AT)
 
 
 def run_text_check_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = read_table(spark, tables_dir, "ocr_results")
     vendors = read_table(spark, tables_dir, "vendor_records")
-    return text_check_from_results(spark, responses, vendors, _fresh(spark, "text-check"))
+    return text_check_from_results(spark, responses, vendors, _fresh(spark, "text-check"), REPORT_CHECKED_AT)
 
 
 
@@ -383,7 +385,7 @@ def _checked_sql(features_sql: str, key: str) -> str:
     invoices = f"SELECT doc_path, vendor_name, phone_number, email, bank_account FROM ({features_sql})"
     return f"""
     SELECT doc_path AS {key}, vendor_name, status_code, {q.success('status_code')} AS validation_success,
-      {q.comment('status_code')} AS comments, TIMESTAMP '{DEFAULT_CHECKED_AT}' AS checked_at
+      {q.comment('status_code')} AS comments, TIMESTAMP '{REPORT_CHECKED_AT}' AS checked_at
     FROM ({q.validated(invoices)})"""
 
 

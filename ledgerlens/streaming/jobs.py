@@ -135,7 +135,8 @@ RECOGNITION_STATE = T.StructType([
     T.StructField("ops", T.ArrayType(T.StringType())),
     T.StructField("bucket", T.IntegerType()),
 ])
-BUCKETS = 64
+# Key buckets of the keyed state tables; a merge rewrites only the buckets it touches.
+BUCKETS = 256
 
 
 def _summaries(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def test_audit_log_aggregates_partially(spark, tables):
 def test_checks_do_not_depend_on_partitioning(spark, tables):
     texts = spark.read.parquet(f"{tables}/invoice_texts.parquet")
     vendors = spark.read.parquet(f"{tables}/vendor_records.parquet")
-    one = jobs.check_invoices(texts.coalesce(1), vendors.coalesce(1)).collect()
-    many = jobs.check_invoices(texts.repartition(7), vendors.repartition(3)).collect()
+    one = jobs.check_invoices(texts.coalesce(1), vendors.coalesce(1), "2024-05-01 08:00:00").collect()
+    many = jobs.check_invoices(texts.repartition(7), vendors.repartition(3), "2024-05-01 08:00:00").collect()
     assert sorted(one) == sorted(many)
     assert len(one) == texts.select("doc_path").distinct().count()
