@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import tokens
+from ledgerlens.sources.tables import spread
 
 SHINGLE_TOKENS = 5
 
@@ -81,7 +82,7 @@ def near_duplicate_pairs(
     are emitted directly with similarity 1.
     """
     docs = shingle_hashes(
-        texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text"), "text", "_sh"
+        spread(texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text")), "text", "_sh"
     ).drop("text")
     # One representative per distinct text; its members are expanded at the end.
     members = docs.select(key, "_h").distinct()

@@ -95,6 +95,18 @@ def upsert(
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before a CPU-heavy step when the source gives too few splits.
+
+    A small input stored as one file or row group is read by one task; when the
+    next step is costly per row, a round-robin repartition to the default
+    parallelism lets every core work. Inputs that already have that many
+    partitions are left alone, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def day_partition(ts_col: str) -> F.Column:
     """Partition value for a timestamp column: its calendar day as text."""
     return F.date_format(F.col(ts_col), "yyyy-MM-dd")
