@@ -140,3 +140,27 @@ def read_binary_folder(spark: SparkSession, folder: str, glob: str | None = None
     return reader.load(folder).select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content"
     )
+
+
+# The fixed schema of Spark's binary file source.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
+def stream_binary_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a scan folder as a stream of ``path, modification_time, length, content``.
+
+    The file source's checkpointed log hands each new file to one micro-batch
+    only, across restarts. Names starting with '_' or '.' and empty files are
+    skipped by Spark's file index.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content"
+    )

@@ -88,3 +88,28 @@ def test_scan_stream_checks_each_file_once(spark, scratch, small_tables):
     cols = ["path", "recognition_status", "vendor_name", "status_code", "validation_success", "comments"]
     assert sorted(got.select(cols).collect()) == sorted(batch.select(cols).collect())
     assert got.count() == got.select("path").distinct().count()
+
+
+def test_scan_stream_over_a_real_folder(spark, scratch, small_tables):
+    import os
+
+    from ledgerlens.sources import files as file_sources
+
+    vendors = spark.read.parquet(f"{small_tables}/vendor_records.parquet")
+    jobs.write_vendor_snapshot(vendors, f"{scratch}/snapshot")
+    texts = spark.read.parquet(f"{small_tables}/invoice_texts.parquet").where("text <> ''").limit(6).collect()
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    out = f"{scratch}/out"
+    for batch in (texts[:3], texts[3:]):
+        for r in batch:
+            name = r["doc_path"].rsplit("/", 1)[-1].replace(".txt", ".pdf")
+            with open(os.path.join(folder, name), "wb") as fh:
+                fh.write(r["text"].encode("utf-8"))
+        with open(os.path.join(folder, "_SUCCESS"), "wb") as fh:
+            fh.write(b"")
+        stream = file_sources.stream_binary_folder(spark, folder, max_files_per_trigger=2)
+        run_to_end(streams.scan_stream_outcomes(spark, stream, f"{scratch}/snapshot", out, f"{scratch}/cp"))
+    got = streams.read_scan_outcomes(spark, out).collect()
+    assert len(got) == 6 and len({r["path"] for r in got}) == 6
+    assert all(r["recognition_status"] == "succeeded" for r in got)
