@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit_log, sequences
 from ledgerlens.plans import sqlparts as q
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.files import write_parquet
+from ledgerlens.sources.tables import read_table, work_dir
 
 
 def validation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +42,11 @@ def repeat_failure_escalations(spark: SparkSession, tables_dir: str) -> DataFram
     return sequences.repeat_failure_escalations(validation_log(spark, tables_dir))
 
 
-def audit_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_log.dedup_with_copies(validation_log(spark, tables_dir))
+def audit_log_dedup(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the de-duplicated log, with copy counts, as a new table and read it back."""
+    out_path = out_path or work_dir(spark, "audit-log-dedup")
+    write_parquet(audit_log.dedup_with_copies(validation_log(spark, tables_dir)), out_path)
+    return spark.read.parquet(out_path)
 
 
 def cost_zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import outcomes as o
 from ledgerlens.plans import sqlparts as q
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.files import write_parquet
+from ledgerlens.sources.tables import read_table, work_dir
 
 DEFAULT_SENDER = "invoice-checks@example.com"
 DEFAULT_RECIPIENT = "accounts-payable@example.com"
@@ -21,8 +22,12 @@ def success_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.success_flags(checking_outcomes(spark, tables_dir))
 
 
-def comment_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return o.comment_lookup(checking_outcomes(spark, tables_dir))
+def comment_lookup(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Each listed code's audit comment; outcomes with a missing or unlisted code are
+    written to a quarantine table instead."""
+    checked = checking_outcomes(spark, tables_dir)
+    write_parquet(o.quarantine(checked), quarantine_path or work_dir(spark, "outcome-quarantine"))
+    return o.comment_lookup(checked)
 
 
 def outcome_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
