@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timefn import epoch_micros, hour_index
-from ledgerlens.operators.audit_log import keyed_log
+from ledgerlens.functions.text import name_key
 
 CK = "company_key"
 
 
-def ordered_checks(log: DataFrame) -> DataFrame:
-    """Distinct checks with company, time and outcome present: ``company_key, t, failed``."""
-    return keyed_log(log).where(
-        F.col("date_of_check").isNotNull() & F.col("validation_success").isNotNull()
-    ).select(CK, F.col("date_of_check").alias("t"), (~F.col("validation_success")).alias("failed"))
+def bucketed_checks(log: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Distinct checks with company, time and outcome present, keyed for the bucket windows.
+
+    Rows are hash-partitioned by (company, hour bucket) once, before the
+    copies are dropped; the de-duplication, the per-time counts and the bucket
+    windows all reuse that partitioning, so the log is shuffled a single time.
+    """
+    present = log.where(
+        F.col("company").isNotNull() & F.col("date_of_check").isNotNull() & F.col("validation_success").isNotNull()
+    )
+    keyed = present.withColumns({CK: name_key("company"), "bucket": hour_index("date_of_check", bucket_hours)})
+    return keyed.repartition(CK, "bucket").distinct().select(
+        CK, "bucket", F.col("date_of_check").alias("t"), (~F.col("validation_success")).alias("failed")
+    )
 
 
 def longest_failure_runs(log: DataFrame, bucket_hours: int = 1) -> DataFrame:
@@ -33,9 +42,9 @@ def longest_failure_runs(log: DataFrame, bucket_hours: int = 1) -> DataFrame:
     from a running count of passes: within each hour bucket by a window, across
     buckets by a running sum of bucket totals.
     """
-    per_time = ordered_checks(log).groupBy(CK, "t").agg(
+    per_time = bucketed_checks(log, bucket_hours).groupBy(CK, "bucket", "t").agg(
         F.count_if(~F.col("failed")).alias("passes"), F.count_if("failed").alias("fails")
-    ).withColumn("bucket", hour_index("t", bucket_hours))
+    )
 
     in_bucket = Window.partitionBy(CK, "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     per_time = per_time.withColumn("_passes_through", F.sum("passes").over(in_bucket))
@@ -82,8 +91,8 @@ def repeat_failure_escalations(log: DataFrame, count: int = 3, window_days: int
     """
     width = 24 * window_days
     window_micros = width * 3_600_000_000
-    fails = ordered_checks(log).where("failed").groupBy(CK, "t").agg(F.count(F.lit(1)).alias("f"))
-    fails = fails.withColumn("bucket", hour_index("t", 1)).withColumn("_tm", epoch_micros("t"))
+    fails = bucketed_checks(log, 1).where("failed").groupBy(CK, "bucket", "t").agg(F.count(F.lit(1)).alias("f"))
+    fails = fails.withColumn("_tm", epoch_micros("t"))
 
     events = fails.select(CK, "bucket", "_tm", F.lit(0).alias("_probe"), "f", F.col("t").alias("_for"))
     probes = fails.select(
