@@ -6,9 +6,10 @@ pair. Components are found by minimum-label propagation written as joins and
 aggregations: each round a value takes the smallest label of its vendors and
 each vendor the smallest label of its values. The labels are checkpointed
 every round, which cuts the lineage and lets a lost executor recompute from
-the last round instead of from the start. The loop runs until no label
-changes, so the result is exact; the number of rounds grows with the
-diameter of the largest component, not with the number of vendors.
+the last round instead of from the start. Each round also
+jumps every label to its label's label, which halves long chains, so the
+number of rounds grows with the logarithm of the longest chain rather than
+its length. The loop runs until no label changes, so the result is exact.
 """
 
 from __future__ import annotations
@@ -32,14 +33,18 @@ def connected_components(edges: DataFrame, node: str, group: list[str]) -> DataF
     while True:
         value_labels = edges.join(labels, node).groupBy(*group).agg(F.min("label").alias("_vl"))
         offered = edges.join(value_labels, group).groupBy(node).agg(F.min("_vl").alias("_offer"))
+        proposed = labels.join(offered, node, "left").select(
+            node,
+            F.least("label", F.coalesce("_offer", "label")).alias("_new"),
+            F.col("label").alias("_old"),
+        )
+        # Pointer jumping: a node also takes its label's own label. Labels always
+        # name a node of the same component, so this only shortens the chains
+        # that plain propagation would walk one hop per round.
+        hops = proposed.select(F.col(node).alias("_new"), F.col("_new").alias("_jump"))
         updated = (
-            labels.join(offered, node, "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("_offer", "label")).alias("_new"),
-                F.col("label").alias("_old"),
-            )
-            .withColumnRenamed("_new", "label")
+            proposed.join(hops, "_new", "left")
+            .select(node, F.least("_new", F.coalesce("_jump", "_new")).alias("label"), "_old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()

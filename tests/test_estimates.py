@@ -119,3 +119,13 @@ def test_generated_history_ignores_partitioning(spark, tables):
     pdf = a.toPandas()
     assert pdf["total_cost"].map(float).between(500, 5200).all()
     assert isinstance(pdf, pd.DataFrame)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A chain 0-1-2-...-199 through pairwise shared values, plus a separate pair.
+    edges = [(i, "v", str(i)) for i in range(200)] + [(i + 1, "v", str(i)) for i in range(199)]
+    edges += [(500, "w", "x"), (501, "w", "x")]
+    df = spark.createDataFrame(edges, "node long, field string, value string")
+    got = {r["node"]: (r["component"], r["component_size"]) for r in
+           clusters.connected_components(df, "node", ["field", "value"]).collect()}
+    assert got == {**{i: (0, 200) for i in range(200)}, 500: (500, 2), 501: (500, 2)}
