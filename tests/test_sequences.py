@@ -14,6 +14,7 @@ BASE = dt.datetime(2024, 3, 1, 0, 0, 0)
 
 
 def _random_log(seed: int, n: int = 400):
+    """Made-up audit rows for the test."""
     rnd = random.Random(seed)
     # Few distinct instants, so equal times, hour edges and exact 7-day gaps all occur.
     instants = [BASE + dt.timedelta(hours=rnd.choice([0, 1, 23, 24, 168, 169, 170, 336]), seconds=rnd.choice([0, 0, 59, 3599]))

@@ -23,6 +23,7 @@ T0 = dt.datetime(2024, 1, 10, 9, 0, 0)
 
 
 def test_alert_stream_has_one_alert_per_check(spark, scratch):
+    # Made-up outcomes for the test.
     a = ("inv/1", "Acme", 2, T0)
     b = ("inv/2", "Beta, Ltd", 3, T0 + dt.timedelta(hours=1))
     c = ("inv/3", None, 4, T0)
@@ -38,6 +39,7 @@ def test_alert_stream_has_one_alert_per_check(spark, scratch):
 
 
 def test_hourly_counts_take_late_and_repeated_rows(spark, scratch):
+    # Made-up audit rows for the test, one of them appended about two years late.
     late = ("Acme", False, "x", T0 - dt.timedelta(days=700), None)
     rows1 = [("Acme", True, "p", T0, None), ("Beta", False, "x", T0 + dt.timedelta(minutes=5), None)]
     rows2 = [late, rows1[0], ("Acme", None, None, T0 + dt.timedelta(minutes=30), None), (None, True, None, None, None)]
@@ -54,6 +56,7 @@ def test_hourly_counts_take_late_and_repeated_rows(spark, scratch):
 
 
 def test_recognition_stream_matches_batch(spark, scratch):
+    # Made-up recogniser responses for the test.
     pages = [{"lines": [{"text": "Acme"}, {"text": "IBAN 1"}]}]
     r = [
         ("op1", "doc/a", T0, "running", None),

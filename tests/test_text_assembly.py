@@ -39,6 +39,7 @@ def test_stand_in_recogniser():
     assert rec(b"a\r\nb\n") == ("succeeded", [["a", "b"]])
     assert rec(b"\n") == ("succeeded", [[""]])
     assert rec(b"") == ("failed", [])
+    # Deliberately invalid UTF-8 (a UTF-16 byte-order mark), made up for the test.
     assert rec(b"\xff\xfeA\x00") == ("failed", [])
 
 
