@@ -117,8 +117,10 @@ def cost_zscore_anomalies(log: DataFrame, min_rows: int = 30, threshold: float =
     back on the company key: one small row per company, so the join is a
     broadcast when adaptive execution measures it small.
     """
-    rows = keyed_log(log).where(F.col("total_cost").isNotNull()).withColumn(
-        "_x", F.col("total_cost").cast("double")
+    # Both branches below read ``rows``; stating every null filter here keeps
+    # their plans identical, so the de-duplication shuffle is run once and reused.
+    rows = keyed_log(log).withColumn("_x", F.col("total_cost").cast("double")).where(
+        F.col("total_cost").isNotNull() & F.col("_x").isNotNull() & F.col("company_key").isNotNull()
     )
     stats = rows.groupBy("company_key").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_std")

@@ -104,9 +104,14 @@ def anomaly_scores(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
     checks. ``anomaly_score`` adds the two. Rows with null company, time or
     cost are left out; repeated rows appear once.
     """
-    rows = keyed_log(log).where(F.col("date_of_check").isNotNull() & F.col("total_cost").isNotNull())
     x = F.col("total_cost").cast("double")
-    rows = rows.withColumns({"_lx": F.signum(x) * F.log1p(F.abs(x)), "_h": F.hour("date_of_check")})
+    rows = keyed_log(log).withColumns({"_lx": F.signum(x) * F.log1p(F.abs(x)), "_h": F.hour("date_of_check")})
+    # Every null filter is stated once here, so the branches that read ``rows``
+    # share one plan and the de-duplication shuffle is reused between them.
+    rows = rows.where(
+        F.col("date_of_check").isNotNull() & F.col("total_cost").isNotNull() & F.col("company_key").isNotNull()
+        & F.col("_lx").isNotNull() & F.col("_h").isNotNull()
+    )
     med = rows.groupBy("company_key").agg(
         F.percentile_approx("_lx", 0.5, accuracy).alias("_med"), F.count(F.lit(1)).alias("_n")
     )
