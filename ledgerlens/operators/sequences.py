@@ -29,6 +29,9 @@ def bucketed_checks(log: DataFrame, bucket_hours: int = 1) -> DataFrame:
         F.col("company").isNotNull() & F.col("date_of_check").isNotNull() & F.col("validation_success").isNotNull()
     )
     keyed = present.withColumns({CK: name_key("company"), "bucket": hour_index("date_of_check", bucket_hours)})
+    # The later joins on (company, bucket) would add these null filters to some
+    # branches only; stating them here keeps every branch on the same shuffle.
+    keyed = keyed.where(F.col(CK).isNotNull() & F.col("bucket").isNotNull())
     return keyed.repartition(CK, "bucket").distinct().select(
         CK, "bucket", F.col("date_of_check").alias("t"), (~F.col("validation_success")).alias("failed")
     )
@@ -82,12 +85,13 @@ def longest_failure_runs(log: DataFrame, bucket_hours: int = 1) -> DataFrame:
 def repeat_failure_escalations(log: DataFrame, count: int = 3, window_days: int = 7) -> DataFrame:
     """Per company, the first failure time t with at least ``count`` failures in (t - window, t].
 
-    The window spans ``24 * window_days`` hour buckets, so for a failure in
-    bucket b it covers: failures in b up to t (a running count in b), all of
-    buckets b-W+1 .. b-1 (a range sum over bucket totals) and the failures of
-    bucket b-W later than t - window. The last term is an as-of lookup: a probe
-    row at t - window is placed into bucket b-W and a running count there tells
-    how many of its failures come at or before the probe.
+    The failures in (t - window, t] are C(t) - C(t - window), where C(x) counts
+    the company's failures at or before x. C is a running count: a sum of
+    earlier hour-bucket totals plus a running count inside the bucket. Each
+    failure time t contributes an event row at t and a probe row at
+    t - window (in the bucket that holds that instant); one window over
+    (company, bucket) gives both their running counts, and a grouping by
+    (company, t) subtracts the probe's count from the event's.
     """
     width = 24 * window_days
     window_micros = width * 3_600_000_000
@@ -103,28 +107,20 @@ def repeat_failure_escalations(log: DataFrame, count: int = 3, window_days: int
         F.lit(0).cast("long").alias("f"),
         F.col("t").alias("_for"),
     )
-    part = Window.partitionBy(CK, "bucket")
-    running = part.orderBy("_tm", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = events.unionByName(probes).select(
-        CK, "bucket", "_probe", "_for",
-        F.sum("f").over(running).alias("_through"),
-        F.sum("f").over(part).alias("_bucket_total"),
-    )
-    current = scanned.where(F.col("_probe") == 0).select(CK, "bucket", F.col("_for").alias("t"), "_through")
-    tail = scanned.where(F.col("_probe") == 1).select(
-        CK, F.col("_for").alias("t"), (F.col("_bucket_total") - F.col("_through")).alias("_tail")
-    )
+    rows = events.unionByName(probes)
+    # Events at the probe's instant sort first, so C(t - window) includes them.
+    running = Window.partitionBy(CK, "bucket").orderBy("_tm", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = rows.withColumn("_within", F.sum("f").over(running))
 
-    totals = fails.groupBy(CK, "bucket").agg(F.sum("f").alias("_total"))
-    middle = Window.partitionBy(CK).orderBy("bucket").rangeBetween(-(width - 1), -1)
-    totals = totals.select(CK, "bucket", F.coalesce(F.sum("_total").over(middle), F.lit(0)).alias("_middle"))
+    totals = rows.groupBy(CK, "bucket").agg(F.sum("f").alias("_total"))
+    earlier = Window.partitionBy(CK).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(CK, "bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
 
-    counted = (
-        current.join(totals, [CK, "bucket"])
-        .join(tail, [CK, "t"])
-        .select(CK, "t", (F.col("_through") + F.col("_middle") + F.col("_tail")).alias("window_failures"))
-        .where(F.col("window_failures") >= count)
-    )
+    cumulative = scanned.join(prefix, [CK, "bucket"]).withColumn("_c", F.col("_before") + F.col("_within"))
+    counted = cumulative.groupBy(CK, F.col("_for").alias("t")).agg(
+        (F.sum(F.when(F.col("_probe") == 0, F.col("_c"))) - F.sum(F.when(F.col("_probe") == 1, F.col("_c"))))
+        .alias("window_failures")
+    ).where(F.col("window_failures") >= count)
     return counted.groupBy(CK).agg(
         F.min("t").alias("escalated_at"),
         F.min_by("window_failures", "t").cast("long").alias("window_failures"),
