@@ -41,6 +41,9 @@ NULL_MARKER = "\u0000\ufffenull\ufffe\u0000"
 CSV_READ = {
     **CSV_COMMON,
     "multiLine": "true",
+    # Records end in LF, as written. Without this the parser guesses the line
+    # separator from the first record and a bare CR inside a value can win.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": NULL_MARKER,
