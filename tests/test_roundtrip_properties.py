@@ -34,3 +34,31 @@ def test_outcome_file_round_trip(spark, tmp_path_factory, values):
     path = str(tmp_path_factory.mktemp("csv"))
     files.write_outcomes(df, path)
     assert sorted(files.read_outcomes(spark, path).collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(CHARS, max_size=12).map("".join), min_size=1, max_size=20))
+def test_whole_text_files_round_trip(spark, tmp_path_factory, texts):
+    folder = tmp_path_factory.mktemp("texts")
+    want = {}
+    for i, text in enumerate(texts):
+        (folder / f"INV{i:04d}.txt").write_bytes(text.encode("utf-8"))
+        want[f"INV{i:04d}.txt"] = text
+    got = {r["file_name"]: r["text"] for r in files.read_whole_texts(spark, str(folder)).collect()}
+    assert got == want
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(VALUE, VALUE, VALUE, VALUE), min_size=1, max_size=40))
+def test_database_round_trip(spark, values):
+    import uuid
+
+    from ledgerlens.sources import jdbc
+
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex};create=true"
+    rows = [(i, *v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, schemas.VENDOR_RECORDS)
+    jdbc.overwrite_jdbc(df, url, "vendors", derby)
+    back = jdbc.read_jdbc(spark, url, "vendors", schemas.VENDOR_RECORDS, "vendor_id", 3, properties=derby)
+    assert sorted(back.collect()) == sorted(df.collect())
