@@ -168,3 +168,33 @@ def profile_drift(profiles: DataFrame, log: DataFrame) -> DataFrame:
         observed.alias("observed"),
         (observed - F.col("failure_rate")).alias("drift"),
     )
+
+
+def monthly_failure_rates(log: DataFrame) -> DataFrame:
+    """Per company and calendar month: checks, failures and the failure rate."""
+    vs = F.col("validation_success")
+    rows = keyed_log(log).where(F.col("date_of_check").isNotNull())
+    agg = rows.groupBy("company_key", F.trunc(F.to_date("date_of_check"), "month").alias("month")).agg(
+        F.count(vs).alias("checks"), F.count_if(~vs).alias("failures")
+    )
+    return agg.withColumn("failure_rate", _rate("failures", "checks"))
+
+
+def failed_cost_by_reason(log: DataFrame) -> DataFrame:
+    """Per month and failure reason: failed checks and the invoice value they held."""
+    reason_of = F.lower(strip("comments"))
+    reasons = (
+        F.when(reason_of == F.lit(codes.COMMENTS[codes.ACCOUNT_DIFFERS].lower()), F.lit("banking"))
+        .when(reason_of == F.lit(codes.COMMENTS[codes.EMAIL_DIFFERS].lower()), F.lit("email"))
+        .when(reason_of == F.lit(codes.COMMENTS[codes.PHONE_DIFFERS].lower()), F.lit("phone"))
+        .otherwise(F.lit("other"))
+    )
+    failed = distinct_log(log).where(
+        (F.col("validation_success") == F.lit(False)) & F.col("date_of_check").isNotNull()
+    )
+    return failed.groupBy(
+        F.trunc(F.to_date("date_of_check"), "month").alias("month"), reasons.alias("reason")
+    ).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.sum("total_cost").cast("decimal(20,2)").alias("total_cost"),
+    )

@@ -62,6 +62,16 @@ def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_log.profile_drift(profiles, validation_log(spark, tables_dir))
 
 
+def monthly_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each company's failure rate moves from month to month."""
+    return audit_log.monthly_failure_rates(validation_log(spark, tables_dir))
+
+
+def failed_cost_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invoice value held by failed checks, per month and failure reason."""
+    return audit_log.failed_cost_by_reason(validation_log(spark, tables_dir))
+
+
 _K = q.KEYED_LOG
 
 COMPANY_FAILURE_RATES_SQL = f"""
@@ -155,3 +165,20 @@ SELECT p.company, p.failure_rate AS expected, coalesce(r.checks, 0) AS checks,
   CASE WHEN coalesce(r.checks, 0) > 0 THEN r.failures / r.checks END AS observed,
   CASE WHEN coalesce(r.checks, 0) > 0 THEN r.failures / r.checks END - p.failure_rate AS drift
 FROM company_profiles p LEFT JOIN r ON {q.key('p.company')} = r.company_key"""
+
+MONTHLY_FAILURE_RATES_SQL = f"""
+SELECT company_key, CAST(date_trunc('month', date_of_check) AS DATE) AS month, count(validation_success) AS checks,
+  count(*) FILTER (WHERE NOT validation_success) AS failures,
+  CASE WHEN count(validation_success) > 0
+       THEN count(*) FILTER (WHERE NOT validation_success) / count(validation_success) END AS failure_rate
+FROM {_K} WHERE date_of_check IS NOT NULL GROUP BY 1, 2"""
+
+FAILED_COST_BY_REASON_SQL = f"""
+SELECT CAST(date_trunc('month', date_of_check) AS DATE) AS month,
+  CASE lower({q.strip('comments')})
+    WHEN lower('Validation failed as banking information not consistent with past invoices') THEN 'banking'
+    WHEN lower('Validation failed as email information not consistent with past invoices') THEN 'email'
+    WHEN lower('Validation failed as phone information not consistent with past invoices') THEN 'phone'
+    ELSE 'other' END AS reason,
+  count(*) AS failures, CAST(sum(total_cost) AS DECIMAL(20, 2)) AS total_cost
+FROM {q.DISTINCT_LOG} WHERE validation_success = false AND date_of_check IS NOT NULL GROUP BY 1, 2"""
