@@ -14,9 +14,15 @@ def vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vendor_records")
 
 
-def invoice_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature hand-over, one row per invoice, with the name as ``vendor_name``."""
+def invoice_fields(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The feature hand-over, one row per invoice, with the name as ``vendor_name``.
+
+    Copies of an invoice agree in every column, so the copies can be dropped
+    over just the ``columns`` a report needs; the scan then reads only those.
+    """
     fields = read_table(spark, tables_dir, "invoice_fields").withColumnRenamed("name", "vendor_name")
+    if columns:
+        fields = fields.select("doc_path", *columns)
     return fields.distinct()
 
 
@@ -27,12 +33,14 @@ def vendor_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vendors whose case-folded name equals an invoice's stripped, case-folded name."""
-    return vendors.invoice_name_matches(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))
+    invoices = invoice_fields(spark, tables_dir, ("vendor_name",))
+    return vendors.invoice_name_matches(invoices, vendor_master(spark, tables_dir))
 
 
 def unknown_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices naming a vendor that the master does not hold."""
-    unknown = vendors.unknown_vendor_invoices(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))
+    invoices = invoice_fields(spark, tables_dir, ("vendor_name",))
+    unknown = vendors.unknown_vendor_invoices(invoices, vendor_master(spark, tables_dir))
     return unknown.select("doc_path", F.col("vendor_name").alias("name"))
 
 
@@ -53,13 +61,14 @@ def vendor_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_vendor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown-vendor invoices grouped by case-folded name."""
-    unknown = vendors.unknown_vendor_invoices(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))
+    invoices = invoice_fields(spark, tables_dir, ("vendor_name", "bank_account"))
+    unknown = vendors.unknown_vendor_invoices(invoices, vendor_master(spark, tables_dir))
     return validate.new_vendor_candidates(unknown)
 
 
 def invoice_account_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bank accounts that invoices of differently named vendors carry."""
-    return validate.account_conflicts(invoice_fields(spark, tables_dir))
+    return validate.account_conflicts(invoice_fields(spark, tables_dir, ("vendor_name", "bank_account")))
 
 
 def vendor_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +95,8 @@ def near_duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dormant_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor records that no invoice of the hand-over names: candidates for clean-up."""
-    return vendors.dormant_vendors(vendor_master(spark, tables_dir), invoice_fields(spark, tables_dir))
+    invoices = read_table(spark, tables_dir, "invoice_fields").select(F.col("name").alias("vendor_name"))
+    return vendors.dormant_vendors(vendor_master(spark, tables_dir), invoices)
 
 
 VENDOR_FIRST_MATCH_SQL = f"""

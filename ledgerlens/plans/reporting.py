@@ -13,13 +13,20 @@ DEFAULT_SENDER = "invoice-checks@example.com"
 DEFAULT_RECIPIENT = "accounts-payable@example.com"
 
 
-def checking_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct outcomes: one row per (invoice_ref, checked_at)."""
-    return o.distinct_outcomes(read_table(spark, tables_dir, "validation_outcomes"))
+def checking_outcomes(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct outcomes: one row per (invoice_ref, checked_at).
+
+    Copies agree in every column, so a report that needs fewer ``columns``
+    drops the copies over those alone and reads only them.
+    """
+    outcomes = read_table(spark, tables_dir, "validation_outcomes")
+    if columns:
+        outcomes = outcomes.select("invoice_ref", "checked_at", *columns)
+    return o.distinct_outcomes(outcomes)
 
 
 def success_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return o.success_flags(checking_outcomes(spark, tables_dir))
+    return o.success_flags(checking_outcomes(spark, tables_dir, ("status_code",)))
 
 
 def comment_lookup(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -56,17 +63,17 @@ def latest_outcome_per_invoice(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def status_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return o.status_summary(checking_outcomes(spark, tables_dir))
+    return o.status_summary(checking_outcomes(spark, tables_dir, ("status_code",)))
 
 
 def daily_alert_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many alerts each day's checks raised, by reason."""
-    return o.daily_alert_volume(checking_outcomes(spark, tables_dir))
+    return o.daily_alert_volume(checking_outcomes(spark, tables_dir, ("status_code",)))
 
 
 def changed_rechecks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose re-check gave another status than the check before it."""
-    return o.changed_rechecks(checking_outcomes(spark, tables_dir))
+    return o.changed_rechecks(checking_outcomes(spark, tables_dir, ("status_code",)))
 
 
 _O = q.DISTINCT_OUTCOMES
