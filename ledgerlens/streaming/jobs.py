@@ -6,8 +6,9 @@
 * ``scan_stream_outcomes``: new scanned files checked as they land.
 
 None of them drops late rows or keeps unbounded streaming state: each writes
-its micro-batches through ``foreachBatch`` into keyed tables that are the
-state, merged so that replaying a batch changes nothing.
+its micro-batches through ``foreachBatch``, either merged into keyed tables
+that are the state or, where every row arrives once (scanned files), as the
+batch's own partition; either way replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -206,8 +207,20 @@ SCAN_OUTCOMES = T.StructType([
     T.StructField("validation_success", T.BooleanType()),
     T.StructField("comments", T.StringType()),
     T.StructField("checked_at", T.TimestampNTZType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch", T.LongType()),
 ])
+SCAN_AUDIT = T.StructType(schemas.AUDIT_RECORDS.fields + [T.StructField("batch", T.LongType())])
+
+
+def _write_batch_partition(df: DataFrame, path: str, epoch: int) -> None:
+    """Write one micro-batch as partition ``batch=epoch``; a replay replaces it."""
+    (
+        df.withColumn("batch", F.lit(epoch).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
 
 
 def scan_stream_outcomes(
@@ -225,14 +238,15 @@ def scan_stream_outcomes(
     """Check new scanned files as they land, each once across restarts.
 
     ``files`` is a stream of ``path, modification_time, length, content`` rows,
-    for example ``spark.readStream.format("binaryFile")`` over the scan
-    folder. The source's checkpointed file log hands each file to exactly one
-    micro-batch; the batch reads the vendor snapshot once, recognises its
-    documents, upserts their outcomes by path, appends audit rows and merges
-    alerts. Audit rows are at least once if a batch is retried.
+    for example ``sources.files.stream_binary_folder``. The source's
+    checkpointed file log hands each file to exactly one micro-batch, so the
+    outcomes and audit rows of a batch are written as that batch's own
+    partition: a write costs the size of the batch, and a replayed batch
+    replaces its partition instead of adding rows. Alerts merge into the
+    keyed outbox. The vendor snapshot is read once per batch.
     """
 
-    def write(batch: DataFrame, _epoch: int) -> None:
+    def write(batch: DataFrame, epoch: int) -> None:
         listed = documents.list_documents(batch)
         recognised = documents.recognise(listed, recogniser_factory, deadline_seconds=deadline_seconds)
         # Recognise once per batch: later steps read the checkpointed result.
@@ -240,15 +254,18 @@ def scan_stream_outcomes(
         vendors = jobs.read_vendor_snapshot(spark, snapshot_path)
         checked = jobs.check_invoices(recognised.select("path", "text"), vendors, None, key="path")
         result = checked.join(recognised.select("path", F.col("status").alias("recognition_status")), "path")
-        result = result.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(BUCKETS)).cast("int")).checkpoint()
-        upsert(spark, result, f"{out_dir}/outcomes", ["path"], "bucket", SCAN_OUTCOMES)
+        result = result.select(*[f.name for f in SCAN_OUTCOMES.fields if f.name != "batch"]).checkpoint()
+        _write_batch_partition(result, f"{out_dir}/outcomes", epoch)
         as_outcomes = result.select(F.col("path").alias("invoice_ref"), "vendor_name", "status_code", "checked_at")
-        jobs.append_audit_rows(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log")
+        _write_batch_partition(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log", epoch)
         jobs.alert_job(spark, as_outcomes, f"{out_dir}/alert_outbox", sender, recipient)
 
     return start(files, write, checkpoint, **trigger)
 
 
 def read_scan_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SCAN_OUTCOMES).parquet(f"{out_dir}/outcomes").drop("bucket")
+    return spark.read.schema(SCAN_OUTCOMES).parquet(f"{out_dir}/outcomes").drop("batch")
+
 
+def read_scan_audit_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(SCAN_AUDIT).parquet(f"{out_dir}/audit_log").drop("batch")

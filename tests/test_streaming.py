@@ -91,6 +91,7 @@ def test_scan_stream_checks_each_file_once(spark, scratch, small_tables):
     cols = ["path", "recognition_status", "vendor_name", "status_code", "validation_success", "comments"]
     assert sorted(got.select(cols).collect()) == sorted(batch.select(cols).collect())
     assert got.count() == got.select("path").distinct().count()
+    assert streams.read_scan_audit_rows(spark, out).count() == got.count()
 
 
 def test_scan_stream_over_a_real_folder(spark, scratch, small_tables):
