@@ -88,8 +88,9 @@ def train_and_score(
     rows = labelled_checks(log)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     model, encoding = fit_failure_model(rows.where(F.col("date_of_check") < cut))
-    model.write().overwrite().save(f"{model_dir}/model")
-    encoding.write.mode("overwrite").parquet(f"{model_dir}/company_encoding")
+    # A model folder is never replaced: a run that finds one already there fails.
+    model.write().save(f"{model_dir}/model")
+    encoding.write.mode("errorifexists").parquet(f"{model_dir}/company_encoding")
     saved = PipelineModel.load(f"{model_dir}/model")
     stored = spark.read.parquet(f"{model_dir}/company_encoding")
     return score_failures(saved, stored, rows.where(F.col("date_of_check") >= cut))
