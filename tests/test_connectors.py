@@ -134,3 +134,28 @@ def test_folder_listing_reads_no_bytes(spark, scratch):
     assert sorted(os.path.basename(r["path"]) for r in listed.collect()) == ["SCN1.pdf", "SCN3.JPG"]
     plan = listed._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from ledgerlens.sources.tables import spread
+
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(target + 3)
+    assert spread(narrow).rdd.getNumPartitions() == target
+    assert spread(wide).rdd.getNumPartitions() == target + 3
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch):
+    schema = "k string, v int, day string"
+    path = f"{scratch}/t"
+    rows = spark.createDataFrame([(f"k{i}", i, f"d{i % 5}") for i in range(50)], schema)
+    upsert(spark, rows, path, ["k"], "day", rows.schema)
+    batch = spark.createDataFrame([("k1", 100, "d1")], schema)
+    upsert(spark, batch, path, ["k"], "day", batch.schema)
+    stored = spark.read.schema(batch.schema).parquet(path)
+    assert stored.count() == 50
+    assert stored.where("k = 'k1'").first()["v"] == 100
+    pruned = stored.where(F.col("day").isin(["d1"]))
+    assert "PartitionFilters: [isnotnull(day" in pruned._jdf.queryExecution().executedPlan().toString()
