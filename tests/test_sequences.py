@@ -29,7 +29,7 @@ def _random_log(seed: int, n: int = 400):
     return rows
 
 
-def _checks(rows):
+def _checks_by_company(rows):
     distinct = {r for r in rows if r[0] is not None and r[1] is not None and r[3] is not None}
     by = {}
     for company, ok, _c, t, _cost in distinct:
@@ -39,7 +39,7 @@ def _checks(rows):
 
 def _longest_runs(rows):
     out = {}
-    for key, checks in _checks(rows).items():
+    for key, checks in _checks_by_company(rows).items():
         seq = sorted(checks, key=lambda x: (x[0], x[1]))  # passes (False) before failures at equal times
         best, run, start = None, 0, None
         for t, failed in seq:
@@ -58,7 +58,7 @@ def _longest_runs(rows):
 
 def _escalations(rows, count=3, days=7):
     out = {}
-    for key, checks in _checks(rows).items():
+    for key, checks in _checks_by_company(rows).items():
         fails = sorted(t for t, failed in checks if failed)
         for t in fails:
             n = sum(1 for u in fails if t - dt.timedelta(days=days) < u <= t)
