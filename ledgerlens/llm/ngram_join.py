@@ -33,7 +33,7 @@ DOC_COST = 512  # counted for each document besides its shingles, so small sets
 BLOCK_ROWS = 256
 SLAB = 4096
 PARTS = 16
-SETS = "doc_id long, n_shingles long, set_hash long, prefix array<long>, shared binary, last_count long, last_hash long"
+SETS = "doc_id long, n_shingles long, set_hash long, prefix array<long>, rest binary, last_count long, last_hash long"
 LINKS = "doc long, root long"
 
 
@@ -69,7 +69,7 @@ def _prefixes(block: pa.Table, answers: pa.Table, size: int, percent: int, bucke
     order = np.lexsort((keys, count, row))
     keys, count = keys[order], count[order]
     cuts = np.searchsorted(row, np.arange(block.num_rows + 1))
-    out: dict[str, list] = {k: [] for k in ("set_hash", "prefix", "shared", "last_count", "last_hash")}
+    out: dict[str, list] = {k: [] for k in ("set_hash", "prefix", "rest", "last_count", "last_hash")}
     mixed = mix(keys + np.uint64(1)).view(np.int64)
     for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
         n = hi - lo
@@ -79,7 +79,7 @@ def _prefixes(block: pa.Table, answers: pa.Table, size: int, percent: int, bucke
         prefix = keys[lo + alone : lo + max(alone, length)]
         out["set_hash"].append(int(mixed[lo:hi].sum()))
         out["prefix"].append(prefix.view(np.int64))
-        out["shared"].append(keys[lo + alone : hi].tobytes() if len(prefix) else None)
+        out["rest"].append(keys[lo + length : hi].tobytes() if len(prefix) else None)
         out["last_count"].append(int(count[lo + length - 1]) if n else 0)
         out["last_hash"].append(int(keys[lo + length - 1].view(np.int64)) if n else 0)
     return pa.table(
@@ -88,7 +88,7 @@ def _prefixes(block: pa.Table, answers: pa.Table, size: int, percent: int, bucke
             "n_shingles": pa.array(np.diff(cuts).astype(np.int64)),
             "set_hash": pa.array(out["set_hash"], pa.int64()),
             "prefix": pa.array(out["prefix"], pa.list_(pa.int64())),
-            "shared": pa.array(out["shared"], pa.binary()),
+            "rest": pa.array(out["rest"], pa.binary()),
             "last_count": pa.array(out["last_count"], pa.int64()),
             "last_hash": pa.array(out["last_hash"], pa.int64()),
         }
@@ -116,8 +116,8 @@ def _link_pairs(group: pa.Table, percent: int) -> pa.Table:
     """Links between the documents of one pair of chunks."""
     group = group.sort_by("doc")
     docs, n = group["doc"].to_numpy(), group["n_shingles"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in group["shared"].to_pylist()]
-    prefix = [s[:k] for s, k in zip(sets, group["n_prefix"].to_pylist(), strict=True)]
+    prefix = [np.array(x, np.int64).view(np.uint64) for x in group["prefix"].to_pylist()]
+    sets = [np.r_[p, np.frombuffer(x, np.uint64)] for p, x in zip(prefix, group["rest"].to_pylist(), strict=True)]
     last = np.stack([group["last_count"].to_numpy().view(np.uint64), group["last_hash"].to_numpy().view(np.uint64)])
     rank = np.empty(len(docs), np.int64)
     rank[np.lexsort((last[1], last[0]))] = np.arange(len(docs))
@@ -188,8 +188,7 @@ def near_duplicates(
 
     class_key = ["set_hash", "n_shingles"]
     classes = sets.where("n_shingles > 0").groupBy(*class_key).agg(F.min("doc_id").alias("doc"))
-    heads = sets.where("shared is not null").join(classes, class_key).where("doc_id = doc")
-    heads = heads.dropDuplicates([*class_key, "doc"])
+    heads = sets.where("rest is not null").withColumnRenamed("doc_id", "doc").join(classes, "doc", "left_semi")
     tokens = heads.select("doc", "n_shingles", F.explode("prefix").alias("token"))
     first = tokens.groupBy("token").agg(F.min("doc").alias("home"), F.max("doc").alias("last"))
     members = tokens.join(first.where("last > home"), "token").select("home", "doc", "n_shingles").distinct()
@@ -199,9 +198,7 @@ def near_duplicates(
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "home", "doc", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
     )
-    carried = heads.select(
-        "doc", "n_shingles", "shared", F.size("prefix").alias("n_prefix"), "last_count", "last_hash"
-    )
+    carried = heads.drop("set_hash")
     links = dealt.join(carried, "doc").groupBy("home", "low", "high").applyInArrow(link, LINKS)
     joined = components_of(links)
     named = classes.join(joined, "doc", "left").select(
