@@ -10,7 +10,7 @@ the same block reuse that exchange.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,13 @@ def text_bytes(docs: DataFrame, text: str) -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def deal_blocks(docs: DataFrame, doc_id: str, text: str, blocks: int) -> DataFrame:
-    """``block, doc_id, text``: texts as bytes, in blocks by a hash of the id."""
+def deal_blocks(docs: DataFrame, doc_id: str, text: str, blocks: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``block, doc_id, text, keep_0...``: texts as bytes, in blocks by a hash of the id."""
     return docs.select(
         F.pmod(F.xxhash64(doc_id), F.lit(blocks)).alias("block"),
         F.col(doc_id).cast("long").alias("doc_id"),
         F.col(text).cast("binary").alias("text"),
+        *[F.col(name).alias(f"keep_{k}") for k, name in enumerate(keep)],
     )
 
 

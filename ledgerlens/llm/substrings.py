@@ -15,12 +15,12 @@ holds one, and cut the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm import blocks as bl
 from ledgerlens.llm.words import Words, hash_windows, split_words
@@ -116,6 +116,7 @@ def _cut(block: pa.Table, answers: pa.Table, window: int) -> pa.Table:
             "n_words": pa.array(n_words.astype(np.int64)),
             "n_removed": pa.array(n_removed.astype(np.int64)),
             "text": pa.array(_kept_texts(words, gone, n_removed), pa.binary()).cast(pa.string()),
+            **{name: block[name] for name in block.column_names if name.startswith("keep_")},
         }
     )
 
@@ -137,7 +138,7 @@ def _kept_texts(words: Words, gone: np.ndarray, n_removed: np.ndarray) -> Iterat
 
 
 def remove_repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: each document without the passages of earlier ones.
 
@@ -148,14 +149,14 @@ def remove_repeated_passages(
     Null texts count as empty and give ``''``; texts of fewer than ``window``
     words lose nothing. Of repeated texts, the one with the smallest id stays.
     Rows that share an id keep what they share; a null id comes after all others.
-    An empty table gives an empty table. Further columns are ignored, whatever
-    their names. Runs are compared by 64-bit hashes.
+    An empty table gives an empty table. Columns named in ``keep`` follow; others
+    are ignored. Runs are compared by 64-bit hashes.
     """
     if window <= PERIOD:
         raise ValueError(f"window must be over {PERIOD} words")
     size = bl.text_bytes(docs, text)
     buckets = size // bl.BUCKET_BYTES + 1
-    blocks = bl.deal_blocks(docs, doc_id, text, size // bl.BLOCK_BYTES + 1)
+    blocks = bl.deal_blocks(docs, doc_id, text, size // bl.BLOCK_BYTES + 1, keep)
     dealt = blocks.groupBy("block")
 
     def ask_anchors(key: tuple, block: pa.Table) -> pa.Table:
@@ -170,4 +171,6 @@ def remove_repeated_passages(
     anchors = bl.shared_counts(blocks, ask_anchors)
     windows = dealt.cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, WINDOWS)
     least = windows.groupBy("bucket").applyInArrow(_answer_windows, WINDOWS)
-    return dealt.cogroup(least.groupBy("block")).applyInArrow(cut, KEPT)
+    schema = StructType([*StructType.fromDDL(KEPT), *[f for f in blocks.schema if f.name.startswith("keep_")]])
+    kept = dealt.cogroup(least.groupBy("block")).applyInArrow(cut, schema)
+    return kept.withColumnsRenamed({f"keep_{k}": name for k, name in enumerate(keep)})
