@@ -82,9 +82,10 @@ def mix_sources(
         F.col(source).cast("string").alias("source"),
         word_count(text).alias("size"),
     ).select("*", group_key("source").alias("_source"), random_place(seed, "doc_id", "text_hash").alias("_place"))
+    rows = rows.checkpoint()  # the texts are read once for sizes, targets and places
     sizes = rows.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most)
-    buckets = docs.count() // ROWS_PER_BUCKET + 1
+    buckets = rows.count() // ROWS_PER_BUCKET + 1
     order = [F.col("_place"), F.col("doc_id"), F.col("text_hash")]
     laid = running_total(rows, ["_source"], "_place", buckets, order, "size", "start").join(targets, "_source")
 
@@ -118,5 +119,6 @@ def mix_sources(
         F.expr("ticket div blocks").alias("round"),
         ((F.col("ticket") % F.col("blocks") * factor + shift) % F.col("blocks")).alias("block"),
     )
-    mix = draws.join(pieces, ["_source", "block"])
+    # Sizes are estimated before rows are exploded, so without a hint Spark would broadcast all tickets.
+    mix = draws.hint("merge").join(pieces, ["_source", "block"])
     return laid.drop("_place"), mix.drop("block")
