@@ -41,6 +41,7 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)  # so that no square overflows
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -96,26 +97,25 @@ def near_vectors(
     links lead to; only its row is kept. Rows that share an id are one node. An
     empty table gives an empty table. Further columns are ignored.
     """
-    # Scaling by the largest component keeps squares from overflowing.
-    values = F.transform(vector, lambda x: x.cast("double"))
-    scale = F.array_max(F.transform(values, F.abs))
+    values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = finite & (scale > 0) & F.col(label).isNotNull() & F.col(key).isNotNull()
+    usable = finite & F.exists(values, lambda x: x != 0) & F.col(label).isNotNull() & F.col(key).isNotNull()
     given = rows.select(
         F.col(key).cast("long").alias("vec_id"),
         F.when(usable, F.concat_ws(":", F.size(vector), F.col(label).cast("string"))).alias("label"),
-        F.when(usable, F.transform(values, lambda x: x / scale)).alias("vector"),
+        F.when(usable, values).alias("vector"),
     )
     classes = given.where("label is not null").groupBy("label", "vector")
     classes = classes.agg(F.min("vec_id").alias("doc"), F.count("*").alias("copies"))
     classes = classes.select("doc", "label", "copies", "vector").checkpoint()
 
     found = None
-    for size, count in classes.groupBy(F.size("vector")).count().collect():
+    sizes = classes.groupBy(F.size("vector").alias("size"), "label").count().groupBy("size")
+    for size, count, largest in sizes.agg(F.sum("count"), F.max("count")).collect():
         own = classes.where(F.size("vector") == size)
         drawn = own.where(random_place(5, "doc") < SAMPLE / count).select("vector").limit(2 * SAMPLE).collect()
         sample = np.array([row[0] for row in drawn]) if drawn else np.eye(1, size)
-        centres = fit_cells(_unit(sample), min(MOST_CELLS, count // CELL_ROWS + 1))
+        centres = fit_cells(_unit(sample), min(MOST_CELLS, largest // CELL_ROWS + 1))
         tiles = _tiles(own, centres, least)
         found = tiles if found is None else found.unionByName(tiles)
     if found is None:
