@@ -100,10 +100,13 @@ def mix_sources(
     draws = targets.select(
         "_source",
         F.expr(f"(source_size + {block_words - 1}) div {block_words}").alias("blocks"),
-        F.least(F.round(F.col("target") / block_words), F.floor(F.col("source_size") * most / block_words))
-        .cast("long")
-        .alias("tickets"),
-    ).where("blocks > 0")
+        F.floor(F.col("target") / F.col("source_size")).alias("_whole"),
+        "source_size",
+        "target",
+    ).where("source_size > 0")
+    # Whole rounds take a source exactly, its short last block included; the rest is counted in blocks.
+    rest = F.round((F.col("target") - F.col("_whole") * F.col("source_size")) / block_words)
+    draws = draws.select("_source", "blocks", (F.col("_whole") * F.col("blocks") + rest).cast("long").alias("tickets"))
     total = F.sum("tickets").over(Window.partitionBy())
     draws = draws.withColumn("shards", F.ceil(total / shard_blocks)).where("tickets > 0")
     part = F.explode(F.sequence(F.lit(0), F.expr(f"(tickets - 1) div {TICKETS_PER_TASK}")))
