@@ -23,6 +23,7 @@ TRIPLES = 4096
 CHUNK_BYTES = 1 << 20
 NOT_TEXT = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 TEXT_WEIGHT = 0.1  # neighbouring triples overlap, so they count as less than one observation each
+RIGHT_PAGES = 5.0  # rightly declared pages of each language that are taken as seen before
 HOST_PAGES = 5.0  # pages that the wider prior is worth
 DECLARED = r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)"
 
@@ -105,7 +106,7 @@ def identify_languages(
     every = np.array([float(x or 0) for x in seen.agg(*sums).first()]) + 1
     every /= every.sum()
     agree = seen.where(F.col("declared").isin(names)).groupBy("declared").agg(*sums).collect()
-    trust = np.ones((len(names), len(names)))
+    trust = 1 + RIGHT_PAGES * np.eye(len(names))
     for row in agree:
         trust[names.index(row[0])] += np.array(row[1:])
     trust = np.log(trust / trust.sum(0))  # of pages in a language, the share that declares each
