@@ -27,3 +27,14 @@ def hour_index(ts: Column | str, hours: int = 1) -> Column:
 def from_epoch_micros(micros: Column) -> Column:
     """The wall-clock timestamp that lies ``micros`` microseconds after 1970-01-01."""
     return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
+def with_micros(ts: str) -> Column:
+    """A wall-clock timestamp as text with all six digits of its fraction."""
+    text = F.col(ts).cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
+def start_of_hour(ts: str) -> Column:
+    """The full hour of a wall-clock timestamp, in any session time zone."""
+    return F.concat(F.substring(F.col(ts).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

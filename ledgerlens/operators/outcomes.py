@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import codes
+from ledgerlens.functions.timefn import with_micros
 
 OUTCOME_KEY = ["invoice_ref", "checked_at"]
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def alert_messages(outcomes: DataFrame, sender: str, recipient: str) -> DataFram
     body = F.format_string(
         "Validation for %s failed on %s with reason: %s",
         F.coalesce(F.col("vendor_name"), F.lit("None")),
-        F.date_format("checked_at", TIME_FORMAT),
+        with_micros("checked_at"),
         codes.comment_for("status_code"),
     )
     return alert_filter(outcomes).select(

@@ -23,15 +23,15 @@ from ledgerlens.plans.insight import VALIDATION_HISTORY_SQL
 from ledgerlens.plans.recognition import DOCUMENT_RECOGNITION_SQL, LATEST_RECOGNITION_PER_DOCUMENT_SQL
 from ledgerlens.plans.reporting import ALERT_OUTBOX_SQL, AUDIT_RECORDS_SQL
 from ledgerlens.sources import files, jdbc
-from ledgerlens.sources.tables import day_partition, read_table, upsert, work_dir
+from ledgerlens.sources.tables import day_partition, read_latest, read_table, upsert, work_dir
 
 # Check time of the reports over the stored tables, so their rows are reproducible.
 # Jobs called without a check time use the time the run starts.
 REPORT_CHECKED_AT = "2025-01-01 00:00:00"
 OUTBOX_KEY = ["invoice_ref", "checked_at"]
 AUDIT_KEY = ["invoice_ref", "date_of_check"]
-# Keyed tables are partitioned by the calendar day of their check time, so a
-# run's merge reads and rewrites only the days it touches.
+# Keyed tables are partitioned by the calendar day of their check time, so
+# reports over some days read only those.
 DAY = T.StructField("check_day", T.StringType())
 OUTBOX_TABLE = T.StructType(schemas.ALERTS.fields + [DAY])
 AUDIT_TABLE = T.StructType(schemas.AUDIT_RECORDS.fields + [DAY])
@@ -79,6 +79,7 @@ def scan_recognition_job(
     texts_path: str,
     recogniser_factory: Callable[[], documents.Recogniser] = documents.Utf8TextRecogniser,
     deadline_seconds: float = 60.0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Scan folder to one stored text per document; failed documents keep an empty text.
 
@@ -86,7 +87,9 @@ def scan_recognition_job(
     own output; a rerun replaces the stored result.
     """
     listed = documents.list_documents(listing)
-    recognised = documents.recognise(listed, recogniser_factory, deadline_seconds=deadline_seconds)
+    recognised = documents.recognise(
+        listed, recogniser_factory, deadline_seconds=deadline_seconds, partitions=partitions
+    )
     files.write_parquet(recognised.select("path", "status", "text"), texts_path)
     return spark.read.parquet(texts_path)
 
@@ -147,25 +150,21 @@ def alert_job(
 ) -> DataFrame:
     """Write one alert per failed check to the outbox table; a rerun replaces, never duplicates."""
     messages = outcomes.alert_messages(outcomes.distinct_outcomes(checked), sender, recipient)
-    upsert(
-        spark, messages.withColumn("check_day", day_partition("checked_at")), outbox_path,
-        OUTBOX_KEY, "check_day", OUTBOX_TABLE,
-    )
+    upsert(messages.withColumn("check_day", day_partition("checked_at")), outbox_path, "check_day")
     return read_outbox(spark, outbox_path)
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_TABLE).parquet(outbox_path).drop("check_day")
+    return read_latest(spark, outbox_path, OUTBOX_KEY, "check_day", OUTBOX_TABLE).drop("check_day")
 
 
-def upsert_audit_rows(spark: SparkSession, rows: DataFrame, audit_path: str) -> None:
+def upsert_audit_rows(rows: DataFrame, audit_path: str) -> None:
     """Merge audit rows keyed by (invoice_ref, date_of_check); retrying changes nothing."""
-    keyed = rows.withColumn("check_day", day_partition("date_of_check"))
-    upsert(spark, keyed, audit_path, AUDIT_KEY, "check_day", AUDIT_TABLE)
+    upsert(rows.withColumn("check_day", day_partition("date_of_check")), audit_path, "check_day")
 
 
 def read_audit_table(spark: SparkSession, audit_path: str) -> DataFrame:
-    return spark.read.schema(AUDIT_TABLE).parquet(audit_path).drop("check_day")
+    return read_latest(spark, audit_path, AUDIT_KEY, "check_day", AUDIT_TABLE).drop("check_day")
 
 
 def append_audit_rows(rows: DataFrame, audit_path: str) -> None:
@@ -233,6 +232,7 @@ def scan_to_outcome_run(
     deadline_seconds: float = 60.0,
     sender: str = "invoice-checks@example.com",
     recipient: str = "accounts-payable@example.com",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Scan folder to outcomes, audit rows and alerts.
 
@@ -240,7 +240,7 @@ def scan_to_outcome_run(
     the scan folder, and every later step reads the staged table, so no action
     re-runs the recogniser.
     """
-    staged = scan_recognition_job(spark, listing, f"{out_dir}/recognised", recogniser_factory, deadline_seconds)
+    staged = scan_recognition_job(spark, listing, f"{out_dir}/recognised", recogniser_factory, deadline_seconds, partitions)
     write_vendor_snapshot(vendors, f"{out_dir}/vendor_snapshot")
     snapshot = read_vendor_snapshot(spark, f"{out_dir}/vendor_snapshot")
     texts = staged.select("path", "text")
@@ -329,7 +329,8 @@ def run_feature_extraction_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_scan_recognition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, "invoice_files")
-    return scan_recognition_job(spark, listing, _fresh(spark, "recognised-texts"))
+    cores = spark.sparkContext.defaultParallelism
+    return scan_recognition_job(spark, listing, _fresh(spark, "recognised-texts"), partitions=cores)
 
 
 def run_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,8 +342,8 @@ def run_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_audit_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _fresh(spark, "audit-upsert")
     rows = outcomes.audit_records(outcomes.distinct_outcomes(read_table(spark, tables_dir, "validation_outcomes")))
-    upsert_audit_rows(spark, rows, path)
-    upsert_audit_rows(spark, rows, path)
+    upsert_audit_rows(rows, path)
+    upsert_audit_rows(rows, path)
     return read_audit_table(spark, path)
 
 
@@ -360,7 +361,9 @@ def run_invoice_check_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scan_to_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, "invoice_files")
     vendors = read_table(spark, tables_dir, "vendor_records")
-    return scan_to_outcome_run(spark, listing, vendors, _fresh(spark, "scan-to-outcome"), REPORT_CHECKED_AT)
+    cores = spark.sparkContext.defaultParallelism
+    path = _fresh(spark, "scan-to-outcome")
+    return scan_to_outcome_run(spark, listing, vendors, path, REPORT_CHECKED_AT, partitions=cores)
 
 
 def run_text_check_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:

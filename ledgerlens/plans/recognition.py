@@ -56,7 +56,7 @@ def document_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 def document_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stand-in UTF-8 recogniser applied to every listed document, in parallel."""
     listed = documents.list_documents(scan_folder(spark, tables_dir))
-    return documents.recognise(listed)
+    return documents.recognise(listed, partitions=spark.sparkContext.defaultParallelism)
 
 
 def _assembled(alias: str = "") -> str:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
-from ledgerlens.sources.tables import list_files
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -117,22 +116,14 @@ def read_whole_texts(spark: SparkSession, folder: str, min_partitions: int | Non
     """One row per file of ``folder``: ``file_name`` and the file's bytes decoded as UTF-8.
 
     Files are read whole on the executors, so line ends (CR LF included) are
-    kept. Spark's file sources skip zero-length files, so those are found from
-    the folder listing (metadata only) and given the empty string.
+    kept. Spark's file sources skip zero-length files and encode names, so the
+    files are read as binary pairs instead. Names starting with '_' or '.' are
+    taken for markers of unfinished work and left out.
     """
-    texts = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("text")
-    )
-    if min_partitions:
-        texts = texts.repartition(min_partitions)
-    empty = [(p,) for p, length in list_files(spark, folder) if length == 0]
-    name = F.regexp_extract(F.col("_path"), r"([^/]*)$", 1)
-    result = texts.select(name.alias("file_name"), "text")
-    if empty:
-        result = result.unionByName(
-            spark.createDataFrame(empty, "_path string").select(name.alias("file_name"), F.lit("").alias("text"))
-        )
-    return result
+    pairs = spark.sparkContext.binaryFiles(folder, min_partitions)
+    contents = spark.createDataFrame(pairs, "path string, content binary")
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    return contents.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))
 
 
 def read_binary_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:

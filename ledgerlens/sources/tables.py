@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schemas
 
-
-# Largest number of touched partitions that an upsert names in a literal filter.
-MAX_PRUNING_VALUES = 10_000
+MERGED_AT = "merged_at"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,76 +36,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{name}-{uuid.uuid4().hex}"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def upsert(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Merge ``rows`` into the keyed Parquet table at ``path`` by appending them.
 
-
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """File paths and lengths directly inside ``folder`` (metadata only, like a file index)."""
-    fs, p = _fs_path(spark, folder)
-    return [(str(s.getPath().toString()), int(s.getLen())) for s in fs.listStatus(p) if s.isFile()]
+    Each row carries the time of its merge, and ``read_latest`` returns the
+    newest row of every key. So a merge costs the size of ``rows``, touches no
+    stored file, and can be stopped at any point and run again. ``rows`` must
+    hold each key once and carry ``partition_col``, which the key determines.
+    To drop replaced rows, write what ``read_latest`` returns to a new table.
+    """
+    merged = rows.withColumn(MERGED_AT, F.lit(time.time_ns()))
+    merged.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def upsert(
-    spark: SparkSession,
-    rows: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-    schema: T.StructType,
-) -> None:
-    """Merge ``rows`` into the Parquet table at ``path``, keyed by ``keys``.
+def read_latest(
+    spark: SparkSession, path: str, keys: list[str], partition_col: str, schema: T.StructType
+) -> DataFrame:
+    """The newest row of each key of a table written by ``upsert``.
 
-    A row whose key is already stored replaces the stored row; a new key is
-    inserted; stored keys absent from ``rows`` are kept. Only the partitions
-    (values of ``partition_col``) that ``rows`` touch are read and rewritten,
-    so a merge costs the size of the touched partitions, not of the table.
-    Merging the same rows twice leaves the table as after the first merge.
-    ``rows`` must hold each key once and carry ``partition_col``.
-    """
-    if not path_exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    stored = spark.read.schema(schema).parquet(path)
-    touched = rows.select(partition_col).distinct()
-    # The touched partition values are few (the days of one batch): as a literal
-    # filter they prune the scan to those partitions before any file is opened.
-    values = [r[0] for r in touched.limit(MAX_PRUNING_VALUES + 1).collect()]
-    if len(values) <= MAX_PRUNING_VALUES:
-        stored = stored.where(F.col(partition_col).isin(values))
-    else:
-        stored = stored.join(touched, partition_col, "left_semi")
-    kept = stored.join(rows.select(*keys), keys, "left_anti")
-    # Materialise in the reliable checkpoint folder before the touched partitions
-    # are overwritten, which also cuts the lineage back to the files being replaced.
-    merged = kept.unionByName(rows.select(*schema.fieldNames())).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before a CPU-heavy step when the source gives too few splits.
-
-    A small input stored as one file or row group is read by one task; when the
-    next step is costly per row, a round-robin repartition to the default
-    parallelism lets every core work. Inputs that already have that many
-    partitions are left alone, so large inputs pay no extra shuffle.
+    Filters on ``keys`` or ``partition_col`` reach the scan.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(MERGED_AT, T.LongType())])).parquet(path)
+    by = list(dict.fromkeys([*keys, partition_col]))
+    rest = [name for name in schema.fieldNames() if name not in by]
+    newest = stored.groupBy(*by).agg(F.max_by(F.struct(*rest), MERGED_AT).alias("_row"))
+    return newest.select(*by, "_row.*").select(*schema.fieldNames())
 
 
 def day_partition(ts_col: str) -> F.Column:
     """Partition value for a timestamp column: its calendar day as text."""
-    return F.date_format(F.col(ts_col), "yyyy-MM-dd")
+    return F.col(ts_col).cast("date").cast("string")

@@ -6,13 +6,14 @@
 * ``scan_stream_outcomes``: new scanned files checked as they land.
 
 None of them drops late rows or keeps unbounded streaming state: each writes
-its micro-batches through ``foreachBatch``, either merged into keyed tables
-that are the state or, where every row arrives once (scanned files), as the
-batch's own partition; either way replaying a batch changes nothing.
+its micro-batches through ``foreachBatch``, either appended to tables whose
+readers take each key once or, where every row arrives once (scanned files),
+as the batch's own partition; either way replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schemas
+from ledgerlens.functions.timefn import start_of_hour
 from ledgerlens.operators import documents, ocr, outcomes
 from ledgerlens.plans import jobs
-from ledgerlens.sources.tables import day_partition, path_exists, upsert
+from ledgerlens.sources.tables import day_partition, read_latest, upsert
 from ledgerlens.streaming.sinks import start
 
 # ------------------------------------------------------------------ alerts
@@ -72,52 +74,38 @@ def hourly_check_counts_stream(
     """Checks and failures per hour of check time, identical rows counted once.
 
     No row is dropped for lateness, however late it arrives. Each micro-batch
-    adds its rows not seen before to a table of distinct rows (partitioned by
-    check day, so only the days the batch touches are read), then recounts the
-    hours it touched from that table and merges them into the output by hour.
-    Replaying a batch adds no rows and recounts the same hours, so restarts and
-    retries never double count.
+    appends its rows to a table partitioned by check day, then recounts the
+    hours of the days it touched and merges them into the output by hour. Only
+    those days are read. Equal rows count once, so replaying a batch changes nothing.
     """
     cols = schemas.VALIDATION_LOG.fieldNames()
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = (
-            batch.where(F.col("date_of_check").isNotNull()).select(*cols).distinct()
-            .withColumn("check_day", day_partition("date_of_check"))
-            .checkpoint()
-        )
-        if path_exists(spark, rows_path):
-            seen = spark.read.schema(LOG_ROWS).parquet(rows_path)
-            seen = seen.join(rows.select("check_day").distinct(), "check_day", "left_semi")
-            same = [rows[c].eqNullSafe(seen[c]) for c in cols]
-            new = rows.join(seen, same, "left_anti")
-        else:
-            new = rows
-        new.write.mode("append").partitionBy("check_day").parquet(rows_path)
-
-        hours = rows.select("check_day", F.date_trunc("hour", "date_of_check").alias("_h")).distinct()
-        stored = spark.read.schema(LOG_ROWS).parquet(rows_path).join(
-            hours.select("check_day").distinct(), "check_day", "left_semi"
-        )
-        vs = F.col("validation_success")
-        counts = (
-            stored.withColumn("_h", F.date_trunc("hour", "date_of_check"))
-            .join(hours.select("_h"), "_h", "left_semi")
-            .groupBy("_h")
-            .agg(F.count(vs).alias("checks"), F.count_if(~vs).alias("failures"))
-            .select(
-                F.col("_h").cast("timestamp_ntz").alias("hour"), "checks", "failures",
-                F.date_format("_h", "yyyy-MM").alias("hour_month"),
-            )
-        )
-        # One row per hour is small: month partitions keep each merge to a few files.
-        upsert(spark, counts, output_path, ["hour"], "hour_month", HOURLY)
+        rows = batch.where(F.col("date_of_check").isNotNull()).select(*cols).distinct()
+        rows = rows.withColumn("check_day", day_partition("date_of_check")).checkpoint()
+        rows.write.mode("append").partitionBy("check_day").parquet(rows_path)
+        # One value per calendar day: as a literal filter they prune the scan.
+        days = [row[0] for row in rows.select("check_day").distinct().collect()]
+        upsert(count_hours(read_days(spark, rows_path, days)), output_path, "hour_month")
 
     return start(log, write, checkpoint, **trigger)
 
 
+def read_days(spark: SparkSession, rows_path: str, days: list[str]) -> DataFrame:
+    return spark.read.schema(LOG_ROWS).parquet(rows_path).where(F.col("check_day").isin(days))
+
+
+def count_hours(rows: DataFrame) -> DataFrame:
+    """Checks and failures per hour, equal rows counted once."""
+    vs = F.col("validation_success")
+    counts = rows.distinct().groupBy(start_of_hour("date_of_check").alias("hour")).agg(
+        F.count(vs).alias("checks"), F.count_if(~vs).alias("failures")
+    )
+    return counts.withColumn("hour_month", F.substring(F.col("hour").cast("string"), 1, 7))
+
+
 def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema(HOURLY).parquet(output_path).drop("hour_month")
+    return read_latest(spark, output_path, ["hour"], "hour_month", HOURLY).drop("hour_month")
 
 
 # ------------------------------------------------------------------ recognition
@@ -134,10 +122,7 @@ RECOGNITION_STATE = T.StructType([
         T.StructField("operation_id", T.StringType()),
     ])),
     T.StructField("ops", T.ArrayType(T.StringType())),
-    T.StructField("bucket", T.IntegerType()),
 ])
-# Key buckets of the keyed state tables; a merge rewrites only the buckets it touches.
-BUCKETS = 256
 
 
 def _summaries(rows: DataFrame) -> DataFrame:
@@ -156,7 +141,7 @@ def _combine(parts: DataFrame) -> DataFrame:
     return parts.groupBy("document_path").agg(
         F.max("succ").alias("succ"), F.max("fail").alias("fail"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ops")))).alias("ops"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("document_path"), F.lit(BUCKETS)).cast("int"))
+    )
 
 
 def recognition_stream_texts(
@@ -164,26 +149,20 @@ def recognition_stream_texts(
 ) -> StreamingQuery:
     """Keep each document's final text current as poll responses arrive, late ones included.
 
-    The per-document summary table is the state: each micro-batch summarises
-    its rows, combines them with the stored summaries of the same documents,
-    and upserts the result. Succeeded polls win over failed ones, later polls
-    over earlier ones, whatever the arrival order.
+    Each micro-batch appends a summary per document, and reading combines them:
+    no stored text is read or written again. Succeeded polls win over failed
+    ones, later polls over earlier ones, whatever the arrival order.
     """
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        new = _summaries(batch)
-        if path_exists(spark, state_path):
-            stored = spark.read.schema(RECOGNITION_STATE).parquet(state_path)
-            stored = stored.join(new.select("document_path"), "document_path", "left_semi").drop("bucket")
-            new = new.unionByName(stored)
-        upsert(spark, _combine(new), state_path, ["document_path"], "bucket", RECOGNITION_STATE)
+        _summaries(batch).write.mode("append").parquet(state_path)
 
     return start(responses, write, checkpoint, **trigger)
 
 
 def read_recognised_texts(spark: SparkSession, state_path: str) -> DataFrame:
-    """The final text per document from the summary table (as in the batch report)."""
-    s = spark.read.schema(RECOGNITION_STATE).parquet(state_path)
+    """The final text per document from the stored summaries (as in the batch report)."""
+    s = _combine(spark.read.schema(RECOGNITION_STATE).parquet(state_path))
     chosen_op = F.coalesce(F.col("succ.operation_id"), F.col("fail.operation_id"))
     status = F.when(F.col("succ").isNotNull(), F.lit(ocr.SUCCEEDED)).when(
         F.col("fail").isNotNull(), F.lit(ocr.FAILED)
@@ -207,18 +186,16 @@ SCAN_OUTCOMES = T.StructType([
     T.StructField("validation_success", T.BooleanType()),
     T.StructField("comments", T.StringType()),
     T.StructField("checked_at", T.TimestampNTZType()),
-    T.StructField("batch", T.LongType()),
 ])
-SCAN_AUDIT = T.StructType(schemas.AUDIT_RECORDS.fields + [T.StructField("batch", T.LongType())])
 
 
-def _write_batch_partition(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch as partition ``batch=epoch``; a replay replaces it."""
+def _write_batch_partition(df: DataFrame, path: str, stream: str, epoch: int) -> None:
+    """Write one micro-batch of a stream as a partition of its own; a replay replaces it."""
     (
-        df.withColumn("batch", F.lit(epoch).cast("long"))
+        df.withColumns({"stream": F.lit(stream), "batch": F.lit(epoch).cast("long")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("stream", "batch")
         .parquet(path)
     )
 
@@ -243,8 +220,10 @@ def scan_stream_outcomes(
     outcomes and audit rows of a batch are written as that batch's own
     partition: a write costs the size of the batch, and a replayed batch
     replaces its partition instead of adding rows. Alerts merge into the
-    keyed outbox. The vendor snapshot is read once per batch.
+    keyed outbox. The vendor snapshot is read once per batch. A stream is known
+    by its checkpoint folder, so a new one adds to the same outputs.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, epoch: int) -> None:
         listed = documents.list_documents(batch)
@@ -254,18 +233,18 @@ def scan_stream_outcomes(
         vendors = jobs.read_vendor_snapshot(spark, snapshot_path)
         checked = jobs.check_invoices(recognised.select("path", "text"), vendors, None, key="path")
         result = checked.join(recognised.select("path", F.col("status").alias("recognition_status")), "path")
-        result = result.select(*[f.name for f in SCAN_OUTCOMES.fields if f.name != "batch"]).checkpoint()
-        _write_batch_partition(result, f"{out_dir}/outcomes", epoch)
+        result = result.select(*SCAN_OUTCOMES.fieldNames()).checkpoint()
+        _write_batch_partition(result, f"{out_dir}/outcomes", stream, epoch)
         as_outcomes = result.select(F.col("path").alias("invoice_ref"), "vendor_name", "status_code", "checked_at")
-        _write_batch_partition(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log", epoch)
+        _write_batch_partition(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log", stream, epoch)
         jobs.alert_job(spark, as_outcomes, f"{out_dir}/alert_outbox", sender, recipient)
 
     return start(files, write, checkpoint, **trigger)
 
 
 def read_scan_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SCAN_OUTCOMES).parquet(f"{out_dir}/outcomes").drop("batch")
+    return spark.read.schema(SCAN_OUTCOMES).parquet(f"{out_dir}/outcomes")
 
 
 def read_scan_audit_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SCAN_AUDIT).parquet(f"{out_dir}/audit_log").drop("batch")
+    return spark.read.schema(schemas.AUDIT_RECORDS).parquet(f"{out_dir}/audit_log")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.plans import jobs
 from ledgerlens.sources import files, jdbc
-from ledgerlens.sources.tables import upsert
+from ledgerlens.sources.tables import read_latest, upsert
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -53,7 +53,7 @@ def test_outcome_csv_round_trip_and_strict_read(spark, scratch):
 def test_whole_text_scan_keeps_bytes_and_empty_files(spark, scratch):
     folder = f"{scratch}/texts"
     os.makedirs(folder)
-    content = {"a.txt": "Acme\r\nIBAN 1\n", "b.txt": "", "c.txt": "é　x"}
+    content = {"a.txt": "Acme\r\nIBAN 1\n", "b c+d%20.txt": "", "e f.txt": "x", "c.txt": "é　x"}
     for name, text in content.items():
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(text.encode("utf-8"))
@@ -92,13 +92,16 @@ def test_database_range_read_and_batched_append(spark, tables):
 def test_upsert_replaces_inserts_and_keeps(spark, scratch):
     schema = "k string, v int, day string"
     path = f"{scratch}/t"
-    upsert(spark, spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d2")], schema), path, ["k"], "day",
-           spark.createDataFrame([], schema).schema)
+    upsert(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d2"), (None, 5, "d2")], schema), path, "day")
     batch = spark.createDataFrame([("a", 2, "d1"), ("c", 1, "d1")], schema)
+    # A merge that stopped half way has stored some of its rows; the retry stores all.
+    upsert(batch.where("k = 'a'"), path, "day")
     for _ in range(2):
-        upsert(spark, batch, path, ["k"], "day", batch.schema)
-    got = sorted((r["k"], r["v"]) for r in spark.read.schema(batch.schema).parquet(path).collect())
-    assert got == [("a", 2), ("b", 1), ("c", 1)]
+        upsert(batch, path, "day")
+    table = read_latest(spark, path, ["k"], "day", batch.schema)
+    assert sorted((r["k"] or "", r["v"]) for r in table.collect()) == [("", 5), ("a", 2), ("b", 1), ("c", 1)]
+    plan = table.where("day = 'd1'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
 
 
 def test_snapshot_rerun_replaces(spark, tables, scratch):
@@ -134,28 +137,3 @@ def test_folder_listing_reads_no_bytes(spark, scratch):
     assert sorted(os.path.basename(r["path"]) for r in listed.collect()) == ["SCN1.pdf", "SCN3.JPG"]
     plan = listed._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    from ledgerlens.sources.tables import spread
-
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(target + 3)
-    assert spread(narrow).rdd.getNumPartitions() == target
-    assert spread(wide).rdd.getNumPartitions() == target + 3
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
-
-
-def test_upsert_reads_only_touched_partitions(spark, scratch):
-    schema = "k string, v int, day string"
-    path = f"{scratch}/t"
-    rows = spark.createDataFrame([(f"k{i}", i, f"d{i % 5}") for i in range(50)], schema)
-    upsert(spark, rows, path, ["k"], "day", rows.schema)
-    batch = spark.createDataFrame([("k1", 100, "d1")], schema)
-    upsert(spark, batch, path, ["k"], "day", batch.schema)
-    stored = spark.read.schema(batch.schema).parquet(path)
-    assert stored.count() == 50
-    assert stored.where("k = 'k1'").first()["v"] == 100
-    pruned = stored.where(F.col("day").isin(["d1"]))
-    assert "PartitionFilters: [isnotnull(day" in pruned._jdf.queryExecution().executedPlan().toString()

@@ -55,6 +55,31 @@ def test_hourly_counts_take_late_and_repeated_rows(spark, scratch):
     ]
 
 
+def test_hourly_counts_read_only_the_days_asked_for(spark, scratch):
+    # Made-up audit rows over ten days.
+    rows = [("Acme", True, "p", T0 + dt.timedelta(days=d), None) for d in range(10)]
+    log = spark.createDataFrame(rows, schemas.VALIDATION_LOG).selectExpr("*", "string(date(date_of_check)) as check_day")
+    log.write.partitionBy("check_day").parquet(f"{scratch}/rows")
+    day = streams.read_days(spark, f"{scratch}/rows", ["2024-01-12"])
+    assert "PartitionFilters: [isnotnull(check_day" in day._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:3] for r in streams.count_hours(day).collect()] == [(dt.datetime(2024, 1, 12, 9), 1, 0)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # 02:30 does not exist on this day in New York.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("""select 'i' as invoice_ref, 'Acme' as vendor_name, 2 as status_code,
+            timestamp_ntz'2024-03-10 02:30:00.5' as checked_at""")
+        body = outcomes.alert_messages(rows, "s@example.com", "r@example.com").first()["body"]
+        log = rows.selectExpr("'Acme' as company", "false as validation_success", "checked_at as date_of_check")
+        hour = streams.count_hours(log).selectExpr("string(hour)", "hour_month").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert "failed on 2024-03-10 02:30:00.500000 with" in body
+    assert tuple(hour) == ("2024-03-10 02:00:00", "2024-03")
+
+
 def test_recognition_stream_matches_batch(spark, scratch):
     # Made-up recogniser responses for the test.
     pages = [{"lines": [{"text": "Acme"}, {"text": "IBAN 1"}]}]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import time
 
+from pyspark import cloudpickle
+
 from ledgerlens import schemas
 from ledgerlens.operators import documents, ocr
 
@@ -74,3 +77,29 @@ def test_listing_rule(spark):
     df = spark.createDataFrame([(p,) for p in paths], "path string")
     listed = sorted(r["path"] for r in documents.list_documents(df).collect())
     assert listed == ["/s/2024/SCN1.pdf", "/s/2024/SCN2.PDF", "/s/2024/SCN3.TiFf", "/s/SCN4.jpeg"]
+
+
+class Malformed:
+    """A recogniser whose answer depends on the document; most are not in the agreed shape."""
+
+    ANSWERS = {
+        b"none": ("succeeded", None),
+        b"number": ("succeeded", [[1]]),
+        b"text": ("succeeded", ["abc"]),
+        b"surrogate": ("succeeded", [["\ud800"]]),
+        b"short": ("succeeded",),
+        b"status": (None, []),
+        b"good": ("succeeded", [["a", "b"]]),
+    }
+
+    def __call__(self, content):
+        return self.ANSWERS[bytes(content)]
+
+
+def test_malformed_answers_fail_one_document_each(spark):
+    rows = [(name.decode(), name) for name in Malformed.ANSWERS]
+    docs = spark.createDataFrame(rows, "path string, content binary").coalesce(1)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    got = {r["path"]: (r["status"], r["text"]) for r in documents.recognise(docs, Malformed).collect()}
+    assert got.pop("good") == ("succeeded", "a\nb\n")
+    assert len(got) == 6 and all(status == "failed" for status, _ in got.values())
