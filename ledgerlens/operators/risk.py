@@ -20,6 +20,8 @@ from ledgerlens.operators.audit_log import keyed_log
 FEATURES = ["_company_rate", "_log_cost", "_credit", "_hour", "_weekday"]
 # Weight of the overall failure rate in a company's smoothed rate, in rows.
 PRIOR_ROWS = 20.0
+# Deviations of the log cost below this count as this much.
+LEAST_DEVIATION = 1e-3
 
 
 def labelled_checks(log: DataFrame) -> DataFrame:
@@ -100,7 +102,9 @@ def anomaly_scores(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """How unusual each audit row is for its company, without labels.
 
     ``cost_score`` is the robust z-score of the log cost (median and median
-    absolute deviation per company, from quantile sketches); ``time_score`` is
+    absolute deviation per company, from quantile sketches; the deviation is
+    shrunk towards that of all companies, so a company with a few equal costs
+    does not make its next one an outlier); ``time_score`` is
     the surprise, -log(share), of the row's hour of day among the company's
     checks. ``anomaly_score`` adds the two. Rows with null company, time or
     cost are left out; repeated rows appear once.
@@ -120,9 +124,12 @@ def anomaly_scores(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
     mad = with_med.groupBy("company_key").agg(
         F.percentile_approx(F.abs(F.col("_lx") - F.col("_med")), 0.5, accuracy).alias("_mad")
     )
+    deviation = F.percentile_approx(F.abs(F.col("_lx") - F.col("_med")), 0.5, accuracy)
+    overall = with_med.agg(deviation).first()[0] or 0.0
     hours = rows.groupBy("company_key", "_h").agg(F.count(F.lit(1)).alias("_hn"))
     scored = with_med.join(mad, "company_key").join(hours, ["company_key", "_h"])
-    cost_score = F.abs(F.lit(0.6745) * (F.col("_lx") - F.col("_med")) / F.greatest(F.col("_mad"), F.lit(1e-9)))
+    spread = (F.col("_n") * F.col("_mad") + F.lit(PRIOR_ROWS * overall)) / (F.col("_n") + F.lit(PRIOR_ROWS))
+    cost_score = F.abs(F.lit(0.6745) * (F.col("_lx") - F.col("_med")) / F.greatest(spread, F.lit(LEAST_DEVIATION)))
     time_score = -F.log(F.col("_hn") / F.col("_n"))
     return scored.select(
         "company_key", "date_of_check", "total_cost", "validation_success",

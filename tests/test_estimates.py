@@ -76,6 +76,19 @@ def test_anomaly_scores_rank_an_outlier_first(spark):
     assert float(top["total_cost"]) == 90000.0
 
 
+def test_two_ordinary_invoices_are_no_outliers(spark):
+    # Made-up audit rows: a large company, one true outlier, and a company with two plain checks.
+    rows = [("Acme", f"2024-01-{d:02d} 10:00:00", 1000.0 + 90 * d) for d in range(1, 29)]
+    rows += [("Acme", "2024-01-29 10:00:00", 90000.0), ("Beta", "2024-01-01 10:00:00", 2100.0), ("Beta", "2024-01-02 10:00:00", 2192.9)]
+    log = spark.createDataFrame(rows, "company string, d string, c double").selectExpr(
+        "company", "true as validation_success", "'ok' as comments",
+        "cast(d as timestamp_ntz) as date_of_check", "cast(c as decimal(10,2)) as total_cost",
+    )
+    scores = {float(r["total_cost"]): r["cost_score"] for r in risk.anomaly_scores(log).collect()}
+    assert max(scores, key=scores.get) == 90000.0
+    assert scores[2100.0] < 3 and scores[2192.9] < 3
+
+
 def _shingles(text):
     toks = [t for t in re.split("[" + re.escape(WHITESPACE) + "]+", text) if t]
     if len(toks) < 5:
