@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import tokens
-from ledgerlens.sources.tables import spread
 
 SHINGLE_TOKENS = 5
 
@@ -78,12 +77,15 @@ def near_duplicate_pairs(
     similarity s becomes a candidate with probability 1 - (1 - s^r)^b, which is
     above 0.999 at s = 0.9 and about 0.98 at s = 0.8 with the defaults. Every
     reported similarity is computed exactly from the two sets of 64-bit shingle
-    hashes, so no pair below the threshold is returned. Identical texts are collapsed before hashing and their pairs
-    are emitted directly with similarity 1.
+    hashes, so no pair below the threshold is returned. Identical texts are
+    collapsed before hashing; all their pairs are returned with similarity 1, so
+    k copies of a text give k(k-1)/2 rows.
     """
-    docs = shingle_hashes(
-        spread(texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text")), "text", "_sh"
-    ).drop("text")
+    # Shingling costs far more than reading, so texts are dealt out by digest first;
+    # the groupings by digest below need no further shuffle.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text").repartition(parts, "_h")
+    docs = shingle_hashes(dealt, "text", "_sh").drop("text")
     # One representative per distinct text; its members are expanded at the end.
     members = docs.select(key, "_h").distinct()
     shingles = docs.select("_h", "_sh").distinct()
@@ -93,8 +95,10 @@ def near_duplicate_pairs(
     n_hashes = bands * rows_per_band
     # explode_outer: a plain explode makes the optimizer infer a size filter and
     # push the whole shingle expression below the projection that computes it once.
-    exploded = docs.select("_h", F.explode_outer("_sh").alias("_s")).where(F.col("_s").isNotNull())
+    exploded = docs.select("_h", F.size("_sh").alias("_n"), F.explode_outer("_sh").alias("_s"))
+    exploded = exploded.where(F.col("_s").isNotNull())
     signed = exploded.groupBy("_h").agg(
+        F.max("_n").alias("_n"),
         *[F.min(F.xxhash64("_s", F.lit(seed + j))).alias(f"_m{j}") for j in range(n_hashes)]
     )
     band_keys = F.array(*[
@@ -104,12 +108,14 @@ def near_duplicate_pairs(
         )
         for b in range(bands)
     ])
-    banded = signed.select("_h", F.explode(band_keys).alias("k")).select("_h", "k.band", "k.bucket")
-    left = banded.select(F.col("_h").alias("_ha"), "band", "bucket")
-    right = banded.select(F.col("_h").alias("_hb"), "band", "bucket")
+    banded = signed.select("_h", "_n", F.explode(band_keys).alias("k")).select("_h", "_n", "k.band", "k.bucket")
+    left = banded.select(F.col("_h").alias("_ha"), F.col("_n").alias("_na"), "band", "bucket")
+    right = banded.select(F.col("_h").alias("_hb"), F.col("_n").alias("_nb"), "band", "bucket")
+    # Sets whose sizes differ by more than the threshold allows cannot be similar enough.
+    near_sizes = F.least("_na", "_nb") >= F.greatest("_na", "_nb") * F.lit(threshold - 1e-9)
     candidates = (
         left.join(right, ["band", "bucket"])
-        .where(F.col("_ha") < F.col("_hb"))
+        .where((F.col("_ha") < F.col("_hb")) & near_sizes)
         .select("_ha", "_hb")
         .distinct()
     )
