@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import codes
 
-# Largest profile table that is broadcast to the generated rows; beyond it the join shuffles.
-BROADCAST_PROFILES_MAX = 100_000
 FIRST_DAY = "2023-10-01"
 DAYS = 30
 
@@ -37,8 +35,6 @@ def validation_history(spark: SparkSession, profiles: DataFrame, n: int = 100, s
         "company",
         "failure_rate",
     )
-    if count <= BROADCAST_PROFILES_MAX:
-        ranked = F.broadcast(ranked)
     rows = spark.range(n).select(
         "id",
         F.floor(uniform(seed, "company") * F.lit(count)).cast("long").alias("_idx"),
