@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from ledgerlens import schemas
 from ledgerlens.sources import files
 
-CHARS = st.sampled_from(list('ab,"\'\n\r\t é١　\;N') + ["None", "null", '""', "\r\n"])
+CHARS = st.sampled_from(list('ab,"\'\n\r\t é١　\\;N') + ["None", "null", '""', "\r\n"])
 VALUE = st.one_of(st.none(), st.lists(CHARS, max_size=8).map("".join))
 
 
