@@ -115,25 +115,41 @@ def read_staged_texts(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_texts(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
     """One row per file of ``folder``: ``file_name`` and the file's bytes decoded as UTF-8.
 
-    Files are read whole on the executors, so line ends (CR LF included) are
-    kept. Spark's file sources skip zero-length files and encode names, so the
-    files are read as binary pairs instead. Names starting with '_' or '.' are
-    taken for markers of unfinished work and left out.
+    Line ends are kept, CR LF included.
     """
-    pairs = spark.sparkContext.binaryFiles(folder, min_partitions)
-    contents = spark.createDataFrame(pairs, "path string, content binary")
+    contents = read_binary_folder(spark, folder, min_partitions)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     return contents.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))
 
 
-def read_binary_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """A scan folder as ``path, modification_time, length, content`` (empty files are skipped)."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder).select(
-        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content"
+def read_binary_folder(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+    """One row per file of ``folder``, empty ones included: ``path, length, content``.
+
+    Files are read whole on the executors. Spark's file sources skip zero-length
+    files, so the files are read as binary pairs instead. Names starting with '_'
+    or '.' are taken for markers of unfinished work and left out. A pattern such
+    as ``folder/*.pdf`` reads only the files that match.
+    """
+    pairs = spark.sparkContext.binaryFiles(folder, min_partitions)
+    contents = spark.createDataFrame(pairs, "path string, content binary")
+    return contents.select("path", F.length("content").cast("long").alias("length"), "content")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, length, modification_time`` of each file of ``folder``; no file is read.
+
+    The binary file source knows lengths and times, but skips empty files. Their
+    names come from the listing of binary pairs, whose contents are only read on
+    demand; they have length 0 and no time.
+    """
+    known = spark.read.format("binaryFile").load(folder).select(
+        "path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time")
     )
+    jvm = spark.sparkContext._jvm
+    names = spark.sparkContext._jsc.binaryFiles(folder).keys().rdd()
+    names = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(names.toDF(), spark).toDF("path").join(known, "path", "left")
+    return listed.select("path", F.coalesce("length", F.lit(0)).alias("length"), "modification_time")
 
 
 # The fixed schema of Spark's binary file source.

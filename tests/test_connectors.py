@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.documents import list_documents, list_folder, recognise
 from ledgerlens.plans import jobs
 from ledgerlens.sources import files, jdbc
 from ledgerlens.sources.tables import read_latest, upsert
@@ -64,11 +65,26 @@ def test_whole_text_scan_keeps_bytes_and_empty_files(spark, scratch):
 def test_binary_folder_listing(spark, scratch):
     folder = f"{scratch}/scans"
     os.makedirs(folder)
-    for name, data in {"SCN1.pdf": b"x\xff", "_SUCCESS": b"", ".hidden.tmp": b"y", "SCN2.PNG": b"z"}.items():
+    stored = {"SCN1.pdf": b"x\xff", "SCN2.PNG": b"z", "an empty+one%20é.pdf": b""}
+    for name, data in {**stored, "_SUCCESS": b"", ".hidden.tmp": b"y"}.items():
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(data)
     got = {os.path.basename(r["path"]): bytes(r["content"]) for r in files.read_binary_folder(spark, folder).collect()}
-    assert got == {"SCN1.pdf": b"x\xff", "SCN2.PNG": b"z"}
+    assert got == stored
+
+
+def test_empty_scan_gets_an_outcome(spark, tables, scratch):
+    folder = f"{scratch}/scans"
+    os.makedirs(folder)
+    # A made-up invoice of an unknown vendor, and a scan without any bytes.
+    for name, data in {"a b.pdf": b"Nobody Ltd\n", "empty.pdf": b""}.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    recognised = recognise(list_documents(files.read_binary_folder(spark, folder)))
+    vendors = spark.read.parquet(f"{tables}/vendor_records.parquet")
+    checked = jobs.check_invoices(recognised.select("path", "text"), vendors, None, key="path")
+    codes = {os.path.basename(r["path"]): r["status_code"] for r in checked.collect()}
+    assert set(codes) == {"a b.pdf", "empty.pdf"} and codes["empty.pdf"] == 0
 
 
 def test_database_range_read_and_batched_append(spark, tables):
@@ -126,14 +142,13 @@ def test_history_append_adds_rows(spark, tables, scratch):
 
 
 def test_folder_listing_reads_no_bytes(spark, scratch):
-    from ledgerlens.operators.documents import list_folder
-
     folder = f"{scratch}/scan"
     os.makedirs(folder)
-    for name in ("SCN1.pdf", "extracted_1.csv", "_SUCCESS_2", "SCN3.JPG"):
+    for name, size in {"SCN 1.pdf": 3, "extracted_1.csv": 1, "_SUCCESS_2": 1, "SCN3.JPG": 0}.items():
         with open(os.path.join(folder, name), "wb") as fh:
-            fh.write(b"x")
+            fh.write(b"x" * size)
     listed = list_folder(spark, folder)
-    assert sorted(os.path.basename(r["path"]) for r in listed.collect()) == ["SCN1.pdf", "SCN3.JPG"]
+    got = {os.path.basename(r["path"]): (r["length"], r["modification_time"] is None) for r in listed.collect()}
+    assert got == {"SCN 1.pdf": (3, False), "SCN3.JPG": (0, True)}
     plan = listed._jdf.queryExecution().executedPlan().toString()
-    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "content" not in plan
