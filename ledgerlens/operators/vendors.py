@@ -10,7 +10,7 @@ large share of all invoices) with ``spark.sql.adaptive.skewJoin.enabled``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import name_key, strip
@@ -55,6 +55,33 @@ def unknown_vendor_invoices(invoices: DataFrame, vendors: DataFrame, key: str =
     return inv.join(ven, "_k", "left_anti").drop("_k")
 
 
+def _one_letter_less(name: str) -> Column:
+    """Hashes of a name and of all that remains of it without one of its letters."""
+    less = F.transform(F.sequence(F.lit(1), F.length(name)), lambda k: F.xxhash64(F.overlay(name, F.lit(""), k, F.lit(1))))
+    return F.array_distinct(F.array_append(less, F.xxhash64(name)))
+
+
+def misread_names(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") -> DataFrame:
+    """Names that no vendor carries but that are one letter away from one that is carried.
+
+    A letter may be wrong, missing or too many. Two such names become equal when
+    each loses one letter at most, so they are joined on what is left of them;
+    no name is compared with all vendors. ``invoices`` counts those with the name.
+    """
+    unknown = unknown_vendor_invoices(invoices, vendors, key).select(key, name_key("vendor_name").alias("name_key"))
+    unknown = unknown.where("name_key != ''").groupBy("name_key").agg(F.countDistinct(key).alias("invoices"))
+    known = first_vendor_per_name(vendors).where("name_key != ''")
+    known = known.select("vendor_id", "name", F.col("name_key").alias("_known"))
+    # A long line taken for a name has many shortened forms; its length alone rules it out.
+    size = F.length("_known")
+    sizes = known.select(F.explode(F.array(size - 1, size, size + 1)).alias("_size")).distinct()
+    near = unknown.withColumn("_size", F.length("name_key")).join(sizes, "_size", "left_semi")
+    near = near.select("name_key", "invoices", F.explode(_one_letter_less("name_key")).alias("_form"))
+    pairs = near.join(known.withColumn("_form", F.explode(_one_letter_less("_known"))), "_form")
+    pairs = pairs.where(F.levenshtein("name_key", "_known", 1) >= 0)
+    return pairs.select("name_key", "invoices", "vendor_id", F.col("name").alias("vendor_name")).distinct()
+
+
 def duplicate_names(vendors: DataFrame) -> DataFrame:
     """Names registered by two or more vendor rows, ignoring case and surrounding space."""
     keyed = vendors.where(F.col("name").isNotNull()).select(

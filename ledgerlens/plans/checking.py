@@ -44,6 +44,15 @@ def unknown_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unknown.select("doc_path", F.col("vendor_name").alias("name"))
 
 
+def misread_vendor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown vendor names that are probably misread, with the vendor that is meant.
+
+    An invoice of an unknown vendor passes without any comparison, so one misread
+    letter is enough to skip the checks.
+    """
+    return vendors.misread_names(invoice_fields(spark, tables_dir, ("vendor_name",)), vendor_master(spark, tables_dir))
+
+
 def field_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of account, email and phone differ from the chosen vendor's record."""
     return validate.field_mismatches(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))

@@ -152,6 +152,30 @@ def test_invoices_by_vendor(master, invoices):
     same(validate.account_conflicts(invoices), [("99", 2, ["acme", "new co"], 2)])
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, above = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misread_names_match_all_pairs(spark):
+    known = ["Acme Ltd", "ACME LTD", "Acne Ltd", "Bär & Söhne", "aab", "", None, "x"]
+    read = ["Acme Ltd", " acme ltd", "Acm Ltd", "Acme  Ltd", "acmeltd", "Amce Ltd", "Bar & Söhne", "baab", "ab", "aaab", "", None, "long " * 500]
+    master = spark.createDataFrame([(k, v, None, None, None) for k, v in enumerate(known)], schemas.VENDOR_RECORDS)
+    given = spark.createDataFrame([(f"{k}-{n}", v) for k, v in enumerate(read) for n in range(2)], "doc_path string, vendor_name string")
+    first = {}
+    for number, name in enumerate(known):
+        if name:
+            first.setdefault(name.lower(), (number, name))
+    names = {v.strip().lower() for v in read if v} - set(first) - {""}
+    expected = [(n, 2, *first[k]) for n in names for k in first if edit_distance(n, k) <= 1]
+    assert len(expected) > 6
+    same(vendors.misread_names(given, master), expected)
+
+
 def test_fields_found_on_invoices(invoices):
     coverage = [("vendor_name", 4, 5, 0.8), ("email", 2, 5, 0.4)]
     same(extract.field_coverage(invoices, ("vendor_name", "email")), coverage)
