@@ -77,6 +77,24 @@ def alert_messages(outcomes: DataFrame, sender: str, recipient: str) -> DataFram
     )
 
 
+def undelivered_alerts(alerts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Alerts that were never sent, with how often the mailer tried and its last error.
+
+    One successful try is enough, even if a later one failed. Repeated rows of
+    ``attempts`` count once.
+    """
+    tries = attempts.groupBy(*OUTCOME_KEY).agg(
+        F.count_if(F.col("result") == "sent").alias("_sent"),
+        F.countDistinct("attempted_at").alias("retry_count"),
+        F.max("attempted_at").alias("last_attempted_at"),
+        F.max_by("error", "attempted_at").alias("last_error"),
+    )
+    open_alerts = alerts.join(tries, OUTCOME_KEY, "left").where("_sent is null or _sent = 0")
+    return open_alerts.select(
+        *alerts.columns, F.coalesce("retry_count", F.lit(0)).alias("retry_count"), "last_attempted_at", "last_error"
+    )
+
+
 def latest_per_invoice(outcomes: DataFrame) -> DataFrame:
     """Each invoice's most recent outcome, whatever its code, and how often it was checked."""
     latest = F.max_by(F.struct("vendor_name", "status_code"), "checked_at")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import codes
 from ledgerlens.functions.text import differs, name_key, strip
-from ledgerlens.operators.vendors import first_vendor_per_name
+from ledgerlens.operators.vendors import first_vendor_per_name, near_names, unknown_vendor_invoices
 
 INVOICE_FIELDS = ("vendor_name", "phone_number", "email", "bank_account")
 
@@ -81,6 +81,31 @@ def validate(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") ->
     )
 
 
+def recheck_misread(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") -> DataFrame:
+    """Check invoices of unknown vendors against the vendor with the nearest name, if one is near.
+
+    ``distance`` is 1 for a misread letter, 0 if only the stored name's padding
+    kept it from matching. Among equally near vendors the lowest id is taken.
+    """
+    unknown = unknown_vendor_invoices(invoices, vendors, key).withColumn("_name", name_key("vendor_name"))
+    near = near_names(unknown.select(F.col("_name").alias("name_key")).distinct(), vendors)
+    nearest = near.groupBy("name_key").agg(F.min(F.struct("distance", "vendor_id")).alias("_near"))
+    nearest = nearest.select(F.col("name_key").alias("_name"), F.col("_near.distance"), F.col("_near.vendor_id").alias("_id"))
+    details = vendors.select(
+        F.col("vendor_id").alias("_id"),
+        F.col("name").alias("_vendor_name"),
+        F.struct("vendor_id", "bank_account", "email", "phone_number").alias("vendor"),
+    )
+    return unknown.join(nearest, "_name").join(details, "_id").select(
+        key,
+        F.col("vendor_name").alias("name"),
+        F.col("_id").alias("vendor_id"),
+        F.col("_vendor_name").alias("vendor_name"),
+        "distance",
+        status_code().alias("status_code"),
+    )
+
+
 def with_outcome_columns(outcomes: DataFrame, checked_at: Column) -> DataFrame:
     """Add success flag, comment and the run's check time to status rows."""
     return outcomes.withColumns({

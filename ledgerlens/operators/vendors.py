@@ -61,25 +61,33 @@ def _one_letter_less(name: str) -> Column:
     return F.array_distinct(F.array_append(less, F.xxhash64(name)))
 
 
-def misread_names(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") -> DataFrame:
-    """Names that no vendor carries but that are one letter away from one that is carried.
-
-    A letter may be wrong, missing or too many. Two such names become equal when
-    each loses one letter at most, so they are joined on what is left of them;
-    no name is compared with all vendors. ``invoices`` counts those with the name.
+def near_names(names: DataFrame, vendors: DataFrame) -> DataFrame:
+    """``name_key, vendor_id, vendor_name, distance``: vendors whose name is at most one letter away.
+
+    A letter may be wrong, missing or too many; case and outer space don't count.
+    Two such names become equal when each loses one letter at most, so they are
+    joined on what is left of them and no name is compared with all vendors.
+    ``names`` holds each ``name_key`` once; vendors of equal names are shown as
+    the one with the lowest id.
     """
-    unknown = unknown_vendor_invoices(invoices, vendors, key).select(key, name_key("vendor_name").alias("name_key"))
-    unknown = unknown.where("name_key != ''").groupBy("name_key").agg(F.countDistinct(key).alias("invoices"))
-    known = first_vendor_per_name(vendors).where("name_key != ''")
-    known = known.select("vendor_id", "name", F.col("name_key").alias("_known"))
+    known = vendors.where(F.col("name").isNotNull()).groupBy(name_key("name").alias("_known"))
+    known = known.agg(F.min(F.struct("vendor_id", F.col("name").alias("vendor_name"))).alias("_vendor"))
     # A long line taken for a name has many shortened forms; its length alone rules it out.
     size = F.length("_known")
     sizes = known.select(F.explode(F.array(size - 1, size, size + 1)).alias("_size")).distinct()
-    near = unknown.withColumn("_size", F.length("name_key")).join(sizes, "_size", "left_semi")
-    near = near.select("name_key", "invoices", F.explode(_one_letter_less("name_key")).alias("_form"))
+    near = names.select("name_key", F.length("name_key").alias("_size")).join(sizes, "_size", "left_semi")
+    near = near.select("name_key", F.explode(_one_letter_less("name_key")).alias("_form"))
     pairs = near.join(known.withColumn("_form", F.explode(_one_letter_less("_known"))), "_form")
-    pairs = pairs.where(F.levenshtein("name_key", "_known", 1) >= 0)
-    return pairs.select("name_key", "invoices", "vendor_id", F.col("name").alias("vendor_name")).distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("name_key", "_known", 1)).where("distance >= 0")
+    return pairs.select("name_key", "_vendor.*", "distance").distinct()
+
+
+def misread_names(invoices: DataFrame, vendors: DataFrame, key: str = "doc_path") -> DataFrame:
+    """Names that no vendor carries, how many invoices have them, and the vendors of near names."""
+    unknown = unknown_vendor_invoices(invoices, vendors, key).select(key, name_key("vendor_name").alias("name_key"))
+    unknown = unknown.groupBy("name_key").agg(F.countDistinct(key).alias("invoices"))
+    near = near_names(unknown, vendors)
+    return unknown.join(near, "name_key").select("name_key", "invoices", "vendor_id", "vendor_name")
 
 
 def duplicate_names(vendors: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import duplicates, validate, vendors
+from ledgerlens.operators import changes, duplicates, validate, vendors
 from ledgerlens.plans import sqlparts as q
 from ledgerlens.sources.tables import read_table
 
@@ -53,6 +53,11 @@ def misread_vendor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendors.misread_names(invoice_fields(spark, tables_dir, ("vendor_name",)), vendor_master(spark, tables_dir))
 
 
+def misread_vendor_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices with a misread vendor name, checked against the vendor that is probably meant."""
+    return validate.recheck_misread(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))
+
+
 def field_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of account, email and phone differ from the chosen vendor's record."""
     return validate.field_mismatches(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir))
@@ -108,6 +113,16 @@ def dormant_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendors.dormant_vendors(vendor_master(spark, tables_dir), invoices)
 
 
+def vendor_master_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the vendor master since the older snapshot."""
+    return changes.master_diff(vendor_master(spark, tables_dir), read_table(spark, tables_dir, "vendor_records_later"))
+
+
+def payment_account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a vendor's invoices move to another bank account: a sign of payment fraud."""
+    return changes.account_changes(read_table(spark, tables_dir, "checked_fields"))
+
+
 VENDOR_FIRST_MATCH_SQL = f"""
 SELECT name_key, vendor_id, name, bank_account, email, phone_number, vendors_sharing
 FROM ({q.first_vendor()})"""
@@ -196,6 +211,29 @@ SELECT min(doc_path) AS first_path, count(*) AS copies, list_sort(list(doc_path)
 FROM (SELECT DISTINCT doc_path, text FROM invoice_texts WHERE text <> '')
 GROUP BY text HAVING count(*) >= 2"""
 
+_CHANGED = ", ".join(
+    f"CASE WHEN o.vendor_id = n.vendor_id AND o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in changes.DETAILS
+)
+
+VENDOR_MASTER_DIFF_SQL = f"""
+SELECT * FROM (
+  SELECT coalesce(o.vendor_id, n.vendor_id) AS vendor_id,
+    CASE WHEN o.vendor_id IS NULL THEN 'added' WHEN n.vendor_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed_columns,
+    o.name AS old_name, n.name AS new_name, o.bank_account AS old_bank_account, n.bank_account AS new_bank_account,
+    o.email AS old_email, n.email AS new_email, o.phone_number AS old_phone_number, n.phone_number AS new_phone_number
+  FROM vendor_records o FULL JOIN vendor_records_later n ON o.vendor_id = n.vendor_id)
+WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
+PAYMENT_ACCOUNT_CHANGES_SQL = f"""
+SELECT name_key, invoice_ref, checked_at, account, previous_account, previous_invoice_ref, previous_checked_at FROM (
+  SELECT *, lag(account) OVER w AS previous_account, lag(invoice_ref) OVER w AS previous_invoice_ref,
+    lag(checked_at) OVER w AS previous_checked_at
+  FROM (SELECT DISTINCT {q.key('name')} AS name_key, invoice_ref, checked_at, {q.strip('bank_account')} AS account
+        FROM checked_fields WHERE name IS NOT NULL AND {q.strip('bank_account')} <> '')
+  WINDOW w AS (PARTITION BY name_key ORDER BY checked_at, invoice_ref))
+WHERE account <> previous_account"""
+
 DORMANT_VENDORS_SQL = f"""
 SELECT vendor_id, name FROM vendor_records v
 WHERE name IS NOT NULL AND NOT EXISTS (

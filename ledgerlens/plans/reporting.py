@@ -58,6 +58,17 @@ def alert_outbox(
     return o.alert_messages(checking_outcomes(spark, tables_dir), sender, recipient)
 
 
+def alert_outbox_delivery(
+    spark: SparkSession,
+    tables_dir: str,
+    sender: str = DEFAULT_SENDER,
+    recipient: str = DEFAULT_RECIPIENT,
+) -> DataFrame:
+    """The alerts that the mailer still has to send."""
+    attempts = read_table(spark, tables_dir, "alert_attempts")
+    return o.undelivered_alerts(alert_outbox(spark, tables_dir, sender, recipient), attempts)
+
+
 def latest_outcome_per_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.latest_per_invoice(read_table(spark, tables_dir, "validation_outcomes"))
 
@@ -105,6 +116,15 @@ SELECT invoice_ref, checked_at, '{DEFAULT_SENDER}' AS sender, '{DEFAULT_RECIPIEN
     || strftime(checked_at, '%Y-%m-%d %H:%M:%S.%f') || ' with reason: ' || {q.comment('status_code')} AS body
 FROM {_O} WHERE status_code IN (2, 3, 4)"""
 
+ALERT_OUTBOX_DELIVERY_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM alert_attempts)
+SELECT a.*, (SELECT count(*) FROM t WHERE t.invoice_ref = a.invoice_ref AND t.checked_at = a.checked_at) AS retry_count,
+  l.attempted_at AS last_attempted_at, l.error AS last_error
+FROM ({ALERT_OUTBOX_SQL}) a
+LEFT JOIN (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY invoice_ref, checked_at ORDER BY attempted_at DESC) = 1) l
+  ON l.invoice_ref = a.invoice_ref AND l.checked_at = a.checked_at
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.invoice_ref = a.invoice_ref AND t.checked_at = a.checked_at AND result = 'sent')"""
+
 LATEST_OUTCOME_PER_INVOICE_SQL = f"""
 SELECT invoice_ref, arg_max(vendor_name, checked_at) AS vendor_name,
   arg_max(status_code, checked_at) AS status_code, max(checked_at) AS checked_at,

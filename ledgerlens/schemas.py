@@ -99,6 +99,25 @@ ALERTS = T.StructType([
     T.StructField("body", S),
 ])
 
+# The fields that a check read from its invoice.
+CHECKED_FIELDS = T.StructType([
+    T.StructField("invoice_ref", S),
+    T.StructField("checked_at", TS),
+    T.StructField("name", S),
+    T.StructField("bank_account", S),
+    T.StructField("email", S),
+    T.StructField("phone_number", S),
+])
+
+# The mailer's log of tries to send an alert.
+ALERT_ATTEMPTS = T.StructType([
+    T.StructField("invoice_ref", S),
+    T.StructField("checked_at", TS),
+    T.StructField("attempted_at", TS),
+    T.StructField("result", S),
+    T.StructField("error", S),
+])
+
 TABLES: dict[str, T.StructType] = {
     "vendor_records": VENDOR_RECORDS,
     "invoice_texts": INVOICE_TEXTS,
@@ -108,4 +127,7 @@ TABLES: dict[str, T.StructType] = {
     "validation_outcomes": VALIDATION_OUTCOMES,
     "validation_log": VALIDATION_LOG,
     "company_profiles": COMPANY_PROFILES,
+    "vendor_records_later": VENDOR_RECORDS,
+    "checked_fields": CHECKED_FIELDS,
+    "alert_attempts": ALERT_ATTEMPTS,
 }

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "vendor_records", "invoice_texts", "invoice_files", "ocr_results", "invoice_fields",
-    "validation_outcomes", "validation_log", "company_profiles",
+    "validation_outcomes", "validation_log", "company_profiles", "vendor_records_later", "checked_fields", "alert_attempts",
 )
 
 

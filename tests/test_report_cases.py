@@ -168,14 +168,35 @@ def test_misread_names_match_all_pairs(spark):
     given = spark.createDataFrame([(f"{k}-{n}", v) for k, v in enumerate(read) for n in range(2)], "doc_path string, vendor_name string")
     first = {}
     for number, name in enumerate(known):
-        if name:
+        if name is not None:
             first.setdefault(name.lower(), (number, name))
-    names = {v.strip().lower() for v in read if v} - set(first) - {""}
+    names = {v.strip().lower() for v in read if v is not None} - set(first)
     expected = [(n, 2, *first[k]) for n in names for k in first if edit_distance(n, k) <= 1]
     assert len(expected) > 6
     same(vendors.misread_names(given, master), expected)
 
 
+def test_misread_names_are_checked_against_the_nearest_vendor(spark, master):
+    rows = [
+        ("known", "Acme", "111-222-3333", "a@x.example", "0012"),
+        ("wrong letter", "Acne", "111-222-3333", "a@x.example", "0012"),
+        ("other account", " ACMEE", "111-222-3333", "a@x.example", "12"),
+        ("other phone", "gama", "1", "b@x.example", "None"),
+        ("two letters off", "Anne", None, None, None),
+        ("padded in the master", "Delta", None, None, "5"),
+        ("no name", None, None, None, None),
+    ]
+    given = spark.createDataFrame(rows, "doc_path string, vendor_name string, phone_number string, email string, bank_account string")
+    more = master.union(spark.createDataFrame([(9, "Delta ", "5", None, None), (8, "Deltas", "6", None, None)], schemas.VENDOR_RECORDS))
+    expected = [
+        ("wrong letter", "Acne", 1, "Acme", 1, 1),
+        ("other account", " ACMEE", 1, "Acme", 1, 2),
+        ("other phone", "gama", 5, "Gamma", 1, 4),
+        ("padded in the master", "Delta", 9, "Delta ", 0, 1),
+    ]
+    same(validate.recheck_misread(given, more), expected)
+
+
 def test_fields_found_on_invoices(invoices):
     coverage = [("vendor_name", 4, 5, 0.8), ("email", 2, 5, 0.4)]
     same(extract.field_coverage(invoices, ("vendor_name", "email")), coverage)
