@@ -9,7 +9,7 @@ timestamps written with all six fraction digits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,44 +112,52 @@ def read_staged_texts(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.INVOICE_TEXTS)
 
 
-def read_whole_texts(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``: ``file_name`` and the file's bytes decoded as UTF-8.
 
     Line ends are kept, CR LF included.
     """
-    contents = read_binary_folder(spark, folder, min_partitions)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
+    contents = read_binary_folder(spark, folder)
     return contents.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))
 
 
-def read_binary_folder(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+def read_binary_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``, empty ones included: ``path, length, content``.
 
-    Files are read whole on the executors. Spark's file sources skip zero-length
-    files, so the files are read as binary pairs instead. Names starting with '_'
-    or '.' are taken for markers of unfinished work and left out. A pattern such
-    as ``folder/*.pdf`` reads only the files that match.
+    Files are read whole on the executors. Names starting with '_' or '.' are
+    taken for markers of unfinished work and left out. A pattern such as
+    ``folder/*.pdf`` reads only the files that match.
     """
-    pairs = spark.sparkContext.binaryFiles(folder, min_partitions)
-    contents = spark.createDataFrame(pairs, "path string, content binary")
-    return contents.select("path", F.length("content").cast("long").alias("length"), "content")
+    files = spark.read.format("binaryFile").load(folder)
+    empty = _empty_files(files).select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
+    return files.select("path", "length", "content").unionByName(empty)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, length, modification_time`` of each file of ``folder``; no file is read.
 
-    The binary file source knows lengths and times, but skips empty files. Their
-    names come from the listing of binary pairs, whose contents are only read on
-    demand; they have length 0 and no time.
+    Empty files have length 0 and no time.
     """
-    known = spark.read.format("binaryFile").load(folder).select(
-        "path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time")
-    )
-    jvm = spark.sparkContext._jvm
-    names = spark.sparkContext._jsc.binaryFiles(folder).keys().rdd()
-    names = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(names.toDF(), spark).toDF("path").join(known, "path", "left")
-    return listed.select("path", F.coalesce("length", F.lit(0)).alias("length"), "modification_time")
+    files = spark.read.format("binaryFile").load(folder)
+    known = files.select("path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"))
+    empty = _empty_files(files).withColumn("length", F.lit(0).cast("long"))
+    return known.unionByName(empty, allowMissingColumns=True)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """``path`` of each zero-length file, which Spark lists but gives no row.
+
+    The list that the scan already holds goes back to Spark as one value.
+    """
+    spark = files.sparkSession
+    listed = Column(spark._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles()))
+    listed = spark.range(1).select(F.explode(listed).alias("name"))
+    # Listed names are percent-encoded, and a plus sign stands for itself. Rows
+    # name a file without a host as file:/..., the list as file:///...
+    path = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, "^([^:/]+):///", "$1:/")
+    return listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
 
 
 # The fixed schema of Spark's binary file source.
