@@ -9,6 +9,8 @@ Jaccard index, and no all-pairs comparison is ever made.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,52 +56,32 @@ def shingle_hashes(df: DataFrame, text: str, out: str, size: int = SHINGLE_TOKEN
     return with_tokens.withColumn(out, F.array_distinct(shingles)).drop("_toks")
 
 
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
-
-
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_pairs(
-    texts: DataFrame,
-    key: str = "doc_path",
-    threshold: float = 0.8,
-    bands: int = 10,
-    rows_per_band: int = 5,
-    seed: int = 17,
+def candidate_pairs(
+    texts: DataFrame, threshold: float = 0.8, bands: int = 12, rows_per_band: int = 8, seed: int = 17
 ) -> DataFrame:
-    """Pairs ``key_a < key_b`` whose shingle sets have Jaccard index >= ``threshold``.
+    """Pairs ``_ha < _hb`` of text digests that share a band of MinHash values.
 
-    With ``bands`` bands of ``rows_per_band`` MinHash values, a pair of
-    similarity s becomes a candidate with probability 1 - (1 - s^r)^b, which is
-    above 0.999 at s = 0.9 and about 0.98 at s = 0.8 with the defaults. Every
-    reported similarity is computed exactly from the two sets of 64-bit shingle
-    hashes, so no pair below the threshold is returned. Identical texts are
-    collapsed before hashing; all their pairs are returned with similarity 1, so
-    k copies of a text give k(k-1)/2 rows.
+    ``texts`` has ``_h``, the digest, and ``text``. A pair of similarity s is
+    found with probability 1 - (1 - s^rows_per_band)^bands.
     """
-    # Shingling costs far more than reading, so texts are dealt out by digest first;
-    # the groupings by digest below need no further shuffle.
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text").repartition(parts, "_h")
-    docs = shingle_hashes(dealt, "text", "_sh").drop("text")
-    # One representative per distinct text; its members are expanded at the end.
-    members = docs.select(key, "_h").distinct()
-    shingles = docs.select("_h", "_sh").distinct()
-
-    # MinHash signature as plain hash aggregations over exploded shingles: the
-    # partial aggregation leaves one row per text and partition before the shuffle.
-    n_hashes = bands * rows_per_band
+    docs = shingle_hashes(texts, "text", "_sh")
     # explode_outer: a plain explode makes the optimizer infer a size filter and
     # push the whole shingle expression below the projection that computes it once.
     exploded = docs.select("_h", F.size("_sh").alias("_n"), F.explode_outer("_sh").alias("_s"))
     exploded = exploded.where(F.col("_s").isNotNull())
+    # MinHash signature as plain hash aggregations over exploded shingles: the
+    # partial aggregation leaves one row per text and partition before the shuffle.
+    # Shingles are hashes already, so flipping random bits puts them in a new random order.
+    draw = random.Random(seed)
+    flips = [draw.getrandbits(64) - 2**63 for _ in range(bands * rows_per_band)]
     signed = exploded.groupBy("_h").agg(
         F.max("_n").alias("_n"),
-        *[F.min(F.xxhash64("_s", F.lit(seed + j))).alias(f"_m{j}") for j in range(n_hashes)]
+        *[F.min(F.col("_s").bitwiseXOR(F.lit(flip))).alias(f"_m{j}") for j, flip in enumerate(flips)]
     )
     band_keys = F.array(*[
         F.struct(
@@ -113,12 +95,43 @@ def near_duplicate_pairs(
     right = banded.select(F.col("_h").alias("_hb"), F.col("_n").alias("_nb"), "band", "bucket")
     # Sets whose sizes differ by more than the threshold allows cannot be similar enough.
     near_sizes = F.least("_na", "_nb") >= F.greatest("_na", "_nb") * F.lit(threshold - 1e-9)
-    candidates = (
-        left.join(right, ["band", "bucket"])
-        .where((F.col("_ha") < F.col("_hb")) & near_sizes)
-        .select("_ha", "_hb")
-        .distinct()
-    )
+    pairs = left.join(right, ["band", "bucket"]).where((F.col("_ha") < F.col("_hb")) & near_sizes)
+    return pairs.select("_ha", "_hb").distinct()
+
+
+def deal_texts(texts: DataFrame, key: str) -> DataFrame:
+    """Non-empty texts with their digest ``_h``, dealt out by it.
+
+    Shingling costs far more than reading, so it should not depend on how few
+    files hold the texts; groupings by digest need no further shuffle.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.where(F.col("text") != "").select(key, text_digest().alias("_h"), "text").repartition(parts, "_h")
+
+
+def near_duplicate_pairs(
+    texts: DataFrame,
+    key: str = "doc_path",
+    threshold: float = 0.8,
+    bands: int = 12,
+    rows_per_band: int = 8,
+) -> DataFrame:
+    """Pairs ``key_a < key_b`` whose shingle sets have Jaccard index >= ``threshold``.
+
+    With the defaults a pair of similarity 0.9 is found with probability 0.998,
+    and one of 0.8 with 0.89. Every reported similarity is computed
+    exactly from the two sets of 64-bit shingle hashes, so no pair below the
+    threshold is returned. Identical texts are collapsed before hashing; all
+    their pairs are returned with similarity 1, so k copies of a text give
+    k(k-1)/2 rows.
+    """
+    dealt = deal_texts(texts, key)
+    members = dealt.select(key, "_h").distinct()
+    candidates = candidate_pairs(dealt.select("_h", "text"), threshold, bands, rows_per_band)
+    # Only the few texts of candidate pairs are shingled again, to be compared whole.
+    wanted = candidates.select(F.explode(F.array("_ha", "_hb")).alias("_h"))
+    shingles = shingle_hashes(dealt.select("_h", "text").join(wanted, "_h", "left_semi"), "text", "_sh")
+    shingles = shingles.select("_h", "_sh").distinct()
     sa = shingles.select(F.col("_h").alias("_ha"), F.col("_sh").alias("_sa"))
     sb = shingles.select(F.col("_h").alias("_hb"), F.col("_sh").alias("_sb"))
     similar = (

@@ -34,7 +34,7 @@ def odd_tables(data_root: str) -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     builder = configure(SparkSession.builder.master("local[4]").appName("ledgerlens-tests"))
-    builder = builder.config("spark.sql.shuffle.partitions", "8")
+    builder = builder.config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -113,6 +113,13 @@ def test_near_duplicates_against_all_pairs(spark, small_tables):
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
+def test_near_duplicates_compare_few_texts_in_vain(spark, tables):
+    texts = spark.read.parquet(f"{tables}/invoice_texts.parquet")
+    compared = duplicates.candidate_pairs(duplicates.deal_texts(texts, "doc_path")).count()
+    found = duplicates.near_duplicate_pairs(texts).count()
+    assert 0 < compared <= 2 * found
+
+
 def test_connected_components_follow_chains(spark):
     edges = spark.createDataFrame(
         [(5, "b", "1"), (3, "b", "1"), (3, "e", "x"), (9, "e", "x"), (9, "p", "7"), (4, "p", "8"),
