@@ -58,6 +58,7 @@ HOURLY = T.StructType([
 ])
 
 
+ROWS_PER_FILE = 1_000_000
 LOG_ROWS = T.StructType(
     [f for f in schemas.VALIDATION_LOG.fields] + [T.StructField("check_day", T.StringType())]
 )
@@ -83,14 +84,26 @@ def hourly_check_counts_stream(
     def write(batch: DataFrame, _epoch: int) -> None:
         rows = batch.where(F.col("date_of_check").isNotNull()).select(*cols).distinct()
         rows = rows.withColumn("check_day", day_partition("date_of_check")).checkpoint()
-        rows.write.mode("append").partitionBy("check_day").parquet(rows_path)
-        # One value per calendar day: as a literal filter they prune the scan.
-        days = [row[0] for row in rows.select("check_day").distinct().collect()]
+        # One row per calendar day. As a literal filter the days prune the scan.
+        sizes = dict(rows.groupBy("check_day").count().collect())
+        spread = spread_days(rows, max(sizes.values(), default=0))
+        spread.write.mode("append").partitionBy("check_day").parquet(rows_path)
+        days = list(sizes)
         upsert(count_hours(read_days(spark, rows_path, days)), output_path, "hour_month")
 
     return start(log, write, checkpoint, **trigger)
 
 
+def spread_days(rows: DataFrame, largest: int) -> DataFrame:
+    """Deal days over all tasks, so that many are written at once and each into few files.
+
+    ``largest`` is the row count of the largest day; from a million rows on, days are split.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = F.xxhash64(*schemas.VALIDATION_LOG.fieldNames()) % (largest // ROWS_PER_FILE + 1)
+    return rows.repartition(parts, "check_day", piece)
+
+
 def read_days(spark: SparkSession, rows_path: str, days: list[str]) -> DataFrame:
     return spark.read.schema(LOG_ROWS).parquet(rows_path).where(F.col("check_day").isin(days))
 
