@@ -6,7 +6,8 @@ over all words of a document is its pseudo-likelihood.
 
 Training is spread over the corpus: in each round every task starts from the
 same parameters and learns from its own documents. The results are averaged,
-weighted by the words they have seen.
+weighted by the words they have seen. The rounds share out the words, so that
+each word of the corpus is predicted once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import split_words
+from ledgerlens.llm.words import Words, split_words
 
 VOCABULARY = 256
 HIDDEN = 32
@@ -41,8 +42,8 @@ def layers(parameters: np.ndarray) -> list[np.ndarray]:
     return [p.reshape(s) for p, s in zip(np.split(parameters, ends[:-1]), SIZES, strict=True)]
 
 
-def contexts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's row, its vocabulary entry, and its neighbours' places in the input table."""
+def contexts(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, their vocabulary entries, and their neighbours' places in the input table."""
     words = split_words(texts, lower=True)
     entry = (words.hashes % np.uint64(VOCABULARY)).astype(np.int64)
     edge = np.full(2, -1)
@@ -51,36 +52,50 @@ def contexts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     for k, shift in enumerate(SHIFTS):
         inside = row[2 + shift : 2 + shift + n] == words.row
         sides.append(k * (VOCABULARY + 1) + np.where(inside, padded[2 + shift : 2 + shift + n], VOCABULARY))
-    return words.row, entry, np.stack(sides, 1) if n else np.empty((0, len(SHIFTS)), np.int64)
+    return words, entry, np.stack(sides, 1) if n else np.empty((0, len(SHIFTS)), np.int64)
 
 
 def predict(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and the logarithm of each entry's probability."""
+    """Hidden values, and a score for each entry: the logarithm of its probability, less a constant of the row."""
     table, bias, weights, output = model
-    hidden = np.tanh(table[sides].sum(1) + bias)
-    scores = hidden @ weights + output
+    hidden = bias + table[sides[:, 0]]
+    for k in range(1, len(SHIFTS)):
+        hidden += table[sides[:, k]]
+    np.tanh(hidden, out=hidden)
+    scores = hidden @ weights
+    scores += output
     scores -= scores.max(1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return hidden, scores
+
+
+def log_chances(model: list[np.ndarray], entry: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The logarithm of the probability of each word's own entry."""
+    scores = predict(model, sides)[1]
+    own = scores[np.arange(len(entry)), entry]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
 
 
 def learn_batch(model: list[np.ndarray], squares: list[np.ndarray], entry: np.ndarray, sides: np.ndarray, rate: float) -> None:
     """One step of adaptive gradient descent, in place."""
-    hidden, logs = predict(model, sides)
-    error = np.exp(logs)
-    error[np.arange(len(entry)), entry] -= 1
-    error /= len(entry)
+    hidden, error = predict(model, sides)
+    np.exp(error, out=error)
+    error /= error.sum(1, keepdims=True) * len(entry)
+    error[np.arange(len(entry)), entry] -= 1 / len(entry)
     back = error @ model[2].T * (1 - hidden**2)
-    table = np.zeros_like(model[0])
-    seen = np.zeros((len(entry), len(table)), np.float32)
-    seen[np.arange(len(entry))[:, None], sides] = 1
-    table = seen.T @ back
-    for value, square, step in zip(model, squares, (table, back.sum(0), hidden.T @ error, error.sum(0)), strict=True):
+    # Only the rows of the input table that the batch uses have a gradient.
+    places = sides.ravel().astype(np.int16)
+    order = np.argsort(places, kind="stable")
+    used, first = np.unique(places[order], return_index=True)
+    step = np.add.reduceat(back[order // len(SHIFTS)], first)
+    squares[0][used] += step**2
+    model[0][used] -= rate * step / (np.sqrt(squares[0][used]) + 1e-6)
+    for value, square, step in zip(model[1:], squares[1:], (back.sum(0), hidden.T @ error, error.sum(0)), strict=True):
         square += step**2
         value -= rate * step / (np.sqrt(square) + 1e-6)
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = 2, every: int = 16, rate: float = 0.1) -> np.ndarray:
-    """Parameters learnt from every ``every``-th word of all documents, others each round."""
+def train(docs: DataFrame, text: str = "text", rounds: int = 2, rate: float = 0.1) -> np.ndarray:
+    """Parameters learnt from every word of all documents, each in one of the rounds."""
     parameters = start_parameters()
     rows = docs.select(F.col(text).cast("binary").alias("text"))
     for turn in range(rounds):
@@ -91,8 +106,9 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2, every: int = 16,
             held: list[tuple[np.ndarray, np.ndarray]] = []
             for batch in batches:
                 for at in range(0, batch.num_rows, ROWS):
-                    _, entry, sides = contexts(pa.chunked_array([batch["text"].slice(at, ROWS)]))
-                    held.append((entry[turn::every], sides[turn::every]))
+                    found, entry, sides = contexts(pa.chunked_array([batch["text"].slice(at, ROWS)]))
+                    due = found.position % rounds == turn
+                    held.append((entry[due], sides[due]))
                     if sum(len(e) for e, _ in held) < BATCH:
                         continue
                     entry, sides = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -137,13 +153,12 @@ def score(docs: DataFrame, parameters: np.ndarray, doc_id: str = "doc_id", text:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                row, entry, sides = contexts(pa.chunked_array([part["text"]]))
+                found, entry, sides = contexts(pa.chunked_array([part["text"]]))
                 total = np.zeros(part.num_rows)
                 for lo in range(0, len(entry), BATCH):
                     own = slice(lo, lo + BATCH)
-                    logs = predict(model, sides[own])[1]
-                    total += np.bincount(row[own], logs[np.arange(len(logs)), entry[own]], part.num_rows)
-                words = np.bincount(row, minlength=part.num_rows)
+                    total += np.bincount(found.row[own], log_chances(model, entry[own], sides[own]), part.num_rows)
+                words = np.bincount(found.row, minlength=part.num_rows)
                 columns = [part["doc_id"], pa.array(words.astype(np.int64)), pa.array(total)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
 

@@ -238,7 +238,7 @@ def test_likelihood_learns_the_order_of_words(spark, docs, none):
     draw = random.Random(1)
     text = [" ".join("one two three four".split() * draw.randint(20, 40)) for _ in range(200)]
     corpus = spark.createDataFrame([(k, t) for k, t in enumerate(text)], "doc_id long, text string").repartition(2)
-    parameters = likelihood.train(corpus, every=2)
+    parameters = likelihood.train(corpus)
     pair = spark.createDataFrame([(1, text[0]), (2, " ".join(sorted(text[0].split())))], "doc_id long, text string")
     got = {r.doc_id: r.per_word for r in likelihood.score(pair, parameters).collect()}
     assert got[1] > got[2] + 1
@@ -246,6 +246,12 @@ def test_likelihood_learns_the_order_of_words(spark, docs, none):
     assert likelihood.score(none, likelihood.train(none)).count() == 0
 
 
+def test_likelihood_learns_from_words_at_every_position(spark):
+    text = " ".join(f"w{k}" for k in range(16))
+    corpus = spark.createDataFrame([(k, text) for k in range(4000)], "doc_id long, text string").repartition(2)
+    assert likelihood.score(corpus.limit(1), likelihood.train(corpus)).first().per_word > -0.5
+
+
 def test_languages_use_all_evidence(spark, tables, none):
     names, shares = languages.learn_languages(spark.read.parquet(f"{tables}/documents.parquet"))
     pages = spark.read.parquet(f"{tables}/pages.parquet")
