@@ -1,8 +1,13 @@
 """Score documents by how well each word is predicted from its neighbours.
 
 A small network sees two words on either side of a masked one and gives a
-probability to every entry of a hashed vocabulary. The sum of the logarithms
-over all words of a document is its pseudo-likelihood.
+probability to every class of words, by hash. Within its class, a word is as
+likely as it is frequent in the corpus, so the vocabulary holds every word of the
+corpus. The sum of the logarithms over all words of a document is its
+pseudo-likelihood.
+
+The counts of common words go to every task. Those of rare words, whose number
+grows with the corpus, are joined to the places where the words occur.
 
 Training is spread over the corpus: in each round every task starts from the
 same parameters and learns from its own documents. The results are averaged,
@@ -13,6 +18,7 @@ each word of the corpus is predicted once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +27,27 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import Words, split_words
 
-VOCABULARY = 256
+CLASSES = 256
+COMMON = 100_000  # a word is common if it is one of so many words of the corpus, or more
+COUNTED = 1 << 21
 HIDDEN = 32
 SHIFTS = (-2, -1, 1, 2)
 BATCH = 2048
 ROWS = 64
 GROUPS = 1024
-SIZES = [(len(SHIFTS) * (VOCABULARY + 1), HIDDEN), (HIDDEN,), (HIDDEN, VOCABULARY), (VOCABULARY,)]
+SIZES = [(len(SHIFTS) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 TRAINED = "part long, words double, parameters binary"
+SCORED = "place long, word long, doc_id long, n_words long, log_likelihood double"
+
+
+class Model(NamedTuple):
+    """The network, the words in each class, and the logarithms of the words' counts."""
+
+    parameters: np.ndarray
+    totals: np.ndarray
+    common: np.ndarray
+    common_logs: np.ndarray
+    rare: DataFrame
 
 
 def start_parameters(seed: int = 1) -> np.ndarray:
@@ -43,20 +62,20 @@ def layers(parameters: np.ndarray) -> list[np.ndarray]:
 
 
 def contexts(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, their vocabulary entries, and their neighbours' places in the input table."""
+    """The words, their classes, and their neighbours' places in the input table."""
     words = split_words(texts, lower=True)
-    entry = (words.hashes % np.uint64(VOCABULARY)).astype(np.int64)
+    entry = (words.hashes % np.uint64(CLASSES)).astype(np.int64)
     edge = np.full(2, -1)
     row, padded = np.r_[edge, words.row, edge], np.r_[edge, entry, edge]
     n, sides = len(entry), []
     for k, shift in enumerate(SHIFTS):
         inside = row[2 + shift : 2 + shift + n] == words.row
-        sides.append(k * (VOCABULARY + 1) + np.where(inside, padded[2 + shift : 2 + shift + n], VOCABULARY))
+        sides.append(k * (CLASSES + 1) + np.where(inside, padded[2 + shift : 2 + shift + n], CLASSES))
     return words, entry, np.stack(sides, 1) if n else np.empty((0, len(SHIFTS)), np.int64)
 
 
 def predict(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and a score for each entry: the logarithm of its probability, less a constant of the row."""
+    """Hidden values, and a score for each class: the logarithm of its probability, less a constant of the row."""
     table, bias, weights, output = model
     hidden = bias + table[sides[:, 0]]
     for k in range(1, len(SHIFTS)):
@@ -69,7 +88,7 @@ def predict(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def log_chances(model: list[np.ndarray], entry: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """The logarithm of the probability of each word's own entry."""
+    """The logarithm of the probability of each word's own class."""
     scores = predict(model, sides)[1]
     own = scores[np.arange(len(entry)), entry]
     return own - np.log(np.exp(scores, out=scores).sum(1))
@@ -94,7 +113,44 @@ def learn_batch(model: list[np.ndarray], squares: list[np.ndarray], entry: np.nd
         value -= rate * step / (np.sqrt(square) + 1e-6)
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = 2, rate: float = 0.1) -> np.ndarray:
+def count_words(docs: DataFrame, text: str) -> DataFrame:
+    """``word, n``: the hash of each word of all documents, and how often it occurs."""
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n.astype(np.int64)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                held.append(split_words(pa.chunked_array([batch["text"].slice(at, ROWS)]), lower=True).hashes)
+                if sum(map(len, held)) >= COUNTED:
+                    yield tally(held)
+                    held = []
+        if held:
+            yield tally(held)
+
+    rows = docs.select(F.col(text).cast("binary").alias("text"))
+    return rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def train(docs: DataFrame, text: str = "text", common: int = COMMON) -> Model:
+    """A model of all words of all documents."""
+    counts = count_words(docs, text).checkpoint()
+    totals = np.zeros(CLASSES)
+    for row in counts.groupBy(F.pmod("word", F.lit(CLASSES)).alias("entry")).agg(F.sum("n").alias("n")).collect():
+        totals[row.entry] = row.n
+    is_common = F.col("n") * common >= float(totals.sum())
+    found = counts.where(is_common).toPandas()
+    # The last hash stands for no word; it gives every search a place to end.
+    words = np.append(found["word"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
+    logs, order = np.append(np.log(found["n"].to_numpy(float)), 0), np.argsort(words)
+    rare = counts.where(~is_common & (F.col("n") > 1)).select("word", F.log("n").alias("log_count"))
+    return Model(learn_classes(docs, text), totals, words[order], logs[order], rare)
+
+
+def learn_classes(docs: DataFrame, text: str, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
     """Parameters learnt from every word of all documents, each in one of the rounds."""
     parameters = start_parameters()
     rows = docs.select(F.col(text).cast("binary").alias("text"))
@@ -140,28 +196,53 @@ def average(models: pa.Table) -> pa.Table:
     return pa.table({"part": models["part"][:1], "words": [words.sum()], "parameters": [mean.astype(np.float32).tobytes()]})
 
 
-def score(docs: DataFrame, parameters: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word``: how predictable each document's words are.
 
     Null and empty texts have no words, a likelihood of 0 and no value per word.
-    Equal texts have equal scores. An empty table gives an empty table. Further
+    Equal texts have equal scores, up to rounding. A word that the corpus lacks
+    counts like one that it has once. An empty table gives an empty table. Further
     columns are ignored.
     """
+    parameters, totals, common, common_logs, rare = model
+    names = [column.split()[0] for column in SCORED.split(", ")]
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = layers(parameters)
+        network, shares = layers(parameters), -np.log(totals + 1)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 found, entry, sides = contexts(pa.chunked_array([part["text"]]))
-                total = np.zeros(part.num_rows)
+                at_common = np.searchsorted(common, found.hashes)
+                is_common = common[at_common] == found.hashes
+                logs = shares[entry] + np.where(is_common, common_logs[at_common], 0)
                 for lo in range(0, len(entry), BATCH):
                     own = slice(lo, lo + BATCH)
-                    total += np.bincount(found.row[own], log_chances(model, entry[own], sides[own]), part.num_rows)
-                words = np.bincount(found.row, minlength=part.num_rows)
-                columns = [part["doc_id"], pa.array(words.astype(np.int64)), pa.array(total)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    scored = rows.mapInArrow(scores, "doc_id long, n_words long, log_likelihood double")
+                    logs[own] += log_chances(network, entry[own], sides[own])
+                words = np.bincount(found.row, minlength=part.num_rows).astype(np.int64)
+                total = np.bincount(found.row, logs, part.num_rows)
+                place = part["place"].to_numpy()
+                yield pa.RecordBatch.from_arrays([part["place"], part["place"], part["doc_id"], pa.array(words), pa.array(total)], names)
+                # The counts of these words are still to come.
+                places, hashes = place[found.row[~is_common]], found.hashes[~is_common].view(np.int64)
+                none = [pa.nulls(len(places), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(hashes), *none], names)
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("place"),
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.col(text).cast("binary").alias("text"),
+    )
+    log_count = F.when(F.col("n_words").isNull(), F.coalesce("log_count", F.lit(0.0)))
+    scored = (
+        rows.mapInArrow(scores, SCORED)
+        .join(rare, "word", "left")
+        .groupBy("place")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_words").alias("n_words"),
+            F.sum(F.coalesce("log_likelihood", log_count)).alias("log_likelihood"),
+        )
+        .drop("place")
+    )
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

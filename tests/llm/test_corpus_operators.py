@@ -238,11 +238,11 @@ def test_likelihood_learns_the_order_of_words(spark, docs, none):
     draw = random.Random(1)
     text = [" ".join("one two three four".split() * draw.randint(20, 40)) for _ in range(200)]
     corpus = spark.createDataFrame([(k, t) for k, t in enumerate(text)], "doc_id long, text string").repartition(2)
-    parameters = likelihood.train(corpus)
+    model = likelihood.train(corpus)
     pair = spark.createDataFrame([(1, text[0]), (2, " ".join(sorted(text[0].split())))], "doc_id long, text string")
-    got = {r.doc_id: r.per_word for r in likelihood.score(pair, parameters).collect()}
+    got = {r.doc_id: r.per_word for r in likelihood.score(pair, model).collect()}
     assert got[1] > got[2] + 1
-    assert {r.n_words for r in likelihood.score(docs, parameters).collect() if r.per_word is None} == {0}
+    assert {r.n_words for r in likelihood.score(docs, model).collect() if r.per_word is None} == {0}
     assert likelihood.score(none, likelihood.train(none)).count() == 0
 
 
@@ -252,6 +252,20 @@ def test_likelihood_learns_from_words_at_every_position(spark):
     assert likelihood.score(corpus.limit(1), likelihood.train(corpus)).first().per_word > -0.5
 
 
+def test_likelihood_shares_out_one_chance_among_all_words(spark):
+    times = {f"v{k}": 1 + k % 40 for k in range(3000)}
+    corpus = spark.createDataFrame([(k, w) for k, (w, n) in enumerate(times.items()) for _ in range(n)], "doc_id long, text string")
+    words = spark.createDataFrame(list(enumerate(times)), "doc_id long, text string")
+    got = []
+    for common in (likelihood.COMMON, 2000):  # all words common, or nearly all rare
+        model = likelihood.train(corpus, common=common)
+        got.append({r.doc_id: r.log_likelihood for r in likelihood.score(words, model).collect()})
+        assert len(got[-1]) == len(times)
+        assert 0.95 < sum(np.exp(list(got[-1].values()))) <= 1.001
+    assert model.rare.count() > 1000
+    assert all(abs(got[0][k] - got[1][k]) < 0.01 for k in got[0])
+
+
 def test_languages_use_all_evidence(spark, tables, none):
     names, shares = languages.learn_languages(spark.read.parquet(f"{tables}/documents.parquet"))
     pages = spark.read.parquet(f"{tables}/pages.parquet")
