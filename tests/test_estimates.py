@@ -113,6 +113,17 @@ def test_near_duplicates_against_all_pairs(spark, small_tables):
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
+def test_near_duplicates_at_the_threshold_are_found(spark):
+    # Made-up texts: each pair shares 80 of its 100 distinct runs of words, a similarity of 0.8.
+    n = duplicates.SHINGLE_TOKENS - 1
+    rows = []
+    for k in range(400):
+        shared = [f"w{k}x{i}" for i in range(80 + n)]
+        rows += [(f"{k}{side}", " ".join(shared + [f"{side}{k}x{i}" for i in range(10)])) for side in "ab"]
+    texts = spark.createDataFrame(rows, "doc_path string, text string")
+    assert duplicates.near_duplicate_pairs(texts).count() >= 0.95 * 400
+
+
 def test_near_duplicates_compare_few_texts_in_vain(spark, tables):
     texts = spark.read.parquet(f"{tables}/invoice_texts.parquet")
     compared = duplicates.candidate_pairs(duplicates.deal_texts(texts, "doc_path")).count()
