@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    centroids,
     fingerprints,
     languages,
     likelihood,
@@ -17,12 +18,15 @@ from ledgerlens.llm import (
     quality,
     sharding,
     substrings,
+    toxicity,
     vectors,
+    whitening,
 )
 
 SPACES = r"[\x20\x09-\x0D]+"
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
+TOXIC_THRESHOLD = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -119,3 +123,21 @@ def page_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of each web page, by its text, markup, host and address suffix."""
     names, shares = languages.learn_languages(read(spark, tables, "documents"))
     return languages.identify_languages(read(spark, tables, "pages"), names, shares)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each embedding, its distance, and how tight the clusters are."""
+    return centroids.with_inertia(centroids.cluster_vectors(read(spark, tables, "embeddings")))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, by a grammar whose insults are learnt from labels."""
+    docs = read(spark, tables, "documents")
+    model = toxicity.learn(docs, read(spark, tables, "labels").where(~held_out("doc_id")))
+    toxic = (F.col("score") >= TOXIC_THRESHOLD).cast("int")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", toxic.alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The sixteen leading whitened components of each embedding."""
+    return whitening.whiten(read(spark, tables, "embeddings"))
