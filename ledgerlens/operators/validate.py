@@ -106,6 +106,35 @@ def recheck_misread(invoices: DataFrame, vendors: DataFrame, key: str = "doc_pat
     )
 
 
+def recheck_after_update(invoices: DataFrame, old: DataFrame, new: DataFrame, key: str = "doc_path") -> DataFrame:
+    """Invoices whose status code changes when the vendor master ``new`` replaces ``old``.
+
+    Most names keep their vendor's details. Only the others are looked up again, so
+    the work grows with the update, apart from one pass over the invoices' names.
+    """
+
+    def side(vendors: DataFrame, name: str) -> DataFrame:
+        details = F.struct("vendor_id", "bank_account", "email", "phone_number")
+        return first_vendor_per_name(vendors).select("name_key", details.alias(name))
+
+    def compared(vendor: str) -> Column:
+        found = F.col(f"{vendor}.vendor_id").isNotNull()
+        return F.struct(found, strip(f"{vendor}.bank_account"), F.lower(strip(f"{vendor}.email")), strip(f"{vendor}.phone_number"))
+
+    changed = side(old, "_old").join(side(new, "_new"), "name_key", "full").where(~compared("_old").eqNullSafe(compared("_new")))
+    met = invoices.withColumn("name_key", name_key("vendor_name")).join(changed, "name_key")
+    for vendor, status in (("_old", "old_status"), ("_new", "new_status")):
+        met = met.withColumn("vendor", F.col(vendor)).withColumn(status, status_code())
+    return met.where("old_status != new_status").select(
+        key,
+        "vendor_name",
+        F.col("_old.vendor_id").alias("old_vendor_id"),
+        F.col("_new.vendor_id").alias("new_vendor_id"),
+        "old_status",
+        "new_status",
+    )
+
+
 def with_outcome_columns(outcomes: DataFrame, checked_at: Column) -> DataFrame:
     """Add success flag, comment and the run's check time to status rows."""
     return outcomes.withColumns({

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import changes, duplicates, validate, vendors
+from ledgerlens.operators import amounts, changes, duplicates, past_checks, validate, vendors
 from ledgerlens.plans import sqlparts as q
 from ledgerlens.sources.tables import read_table
 
@@ -123,6 +123,25 @@ def payment_account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.account_changes(read_table(spark, tables_dir, "checked_fields"))
 
 
+def past_invoice_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every check judged by the vendor's past invoices instead of the vendor master.
+
+    A master that was changed by fraud agrees with the fraudulent invoice; the past doesn't.
+    """
+    return past_checks.check_against_past(read_table(spark, tables_dir, "checked_fields"))
+
+
+def invoice_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the amounts of each invoice add up, to catch misread or altered ones."""
+    return amounts.invoice_amounts(read_table(spark, tables_dir, "invoice_texts"))
+
+
+def vendor_update_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that an update of the vendor master gives another status code."""
+    later = read_table(spark, tables_dir, "vendor_records_later")
+    return validate.recheck_after_update(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir), later)
+
+
 VENDOR_FIRST_MATCH_SQL = f"""
 SELECT name_key, vendor_id, name, bank_account, email, phone_number, vendors_sharing
 FROM ({q.first_vendor()})"""
@@ -238,3 +257,30 @@ DORMANT_VENDORS_SQL = f"""
 SELECT vendor_id, name FROM vendor_records v
 WHERE name IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM invoice_fields i WHERE i.name IS NOT NULL AND {q.key('i.name')} = lower(v.name))"""
+
+
+_AGREE = {
+    2: f"{q.strip('p.bank_account')} IS NOT DISTINCT FROM {q.strip('c.bank_account')}",
+    3: f"lower({q.strip('p.email')}) IS NOT DISTINCT FROM lower({q.strip('c.email')})",
+    4: f"{q.strip('p.phone_number')} IS NOT DISTINCT FROM {q.strip('c.phone_number')}",
+}
+_PAST_STATUS = " ".join(f"WHEN NOT coalesce(bool_or({agree}), false) THEN {code}" for code, agree in _AGREE.items())
+
+PAST_INVOICE_CHECK_SQL = f"""
+WITH checks AS (SELECT DISTINCT *, {q.key('name')} AS name_key FROM checked_fields)
+SELECT invoice_ref, checked_at, vendor_name, CAST(status_code AS INTEGER) AS status_code,
+  {q.success('status_code')} AS validation_success, {q.comment('status_code')} AS comments
+FROM (
+  SELECT c.invoice_ref, c.checked_at, any_value(c.name) AS vendor_name,
+    CASE WHEN any_value(c.name) IS NULL THEN 0 WHEN count(p.invoice_ref) = 0 THEN -1 {_PAST_STATUS} ELSE 1 END AS status_code
+  FROM checks c LEFT JOIN checks p
+    ON p.name_key = c.name_key AND p.checked_at < c.checked_at AND p.invoice_ref <> c.invoice_ref
+  GROUP BY c.invoice_ref, c.checked_at)"""
+
+INVOICE_ARITHMETIC_CHECK_SQL = q.amounts("invoice_texts")
+
+VENDOR_UPDATE_RECHECK_SQL = f"""
+SELECT doc_path, o.vendor_name, o.vendor_id AS old_vendor_id, n.vendor_id AS new_vendor_id,
+  o.status_code AS old_status, n.status_code AS new_status
+FROM ({VALIDATE_INVOICES_SQL}) o JOIN ({q.validated(q.FIELDS_AS_INVOICES, 'vendor_records_later')}) n USING (doc_path)
+WHERE o.status_code <> n.status_code"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
-from ledgerlens.operators import documents, extract, ocr, outcomes, validate
+from ledgerlens.functions import codes
+from ledgerlens.operators import amounts, documents, extract, ocr, outcomes, validate
 from ledgerlens.operators.generate import validation_history
 from ledgerlens.plans import sqlparts as q
 from ledgerlens.plans.extraction import EXTRACT_FEATURES_SQL
@@ -285,6 +286,34 @@ def text_check_from_results(
     return stored
 
 
+def payment_release_job(spark: SparkSession, texts: DataFrame, vendors: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Decide for every invoice text whether it can be paid, and write the decisions keyed by ``doc_path``.
+
+    ``holds`` names what speaks against it: ``details`` if a detail differs from the
+    vendor's record or no name could be read, ``duplicate`` if a smaller path holds
+    exactly the same text, ``amounts`` if the amounts don't add up or are missing.
+    Unknown vendors pass, as in the check itself. An empty text is a duplicate of
+    nothing.
+    """
+    digest = texts.where("text != ''").select("doc_path", F.sha2("text", 256).alias("_digest")).distinct()
+    first = digest.groupBy("_digest").agg(F.min("doc_path").alias("first_path"), F.count("*").alias("_n"))
+    # Most texts occur once; only copies need to know their first path.
+    copies = digest.join(first.where("_n > 1"), "_digest").select("doc_path", "first_path")
+    sums = amounts.invoice_amounts(texts).select("doc_path", "total", "currency", "adds_up")
+    checked = validate.validate(extract.invoice_features(texts), vendors).join(copies, "doc_path", "left").join(sums, "doc_path", "left")
+    first_path = F.coalesce("first_path", "doc_path")
+    holds = F.array_compact(F.array(
+        F.when(~codes.success_flag("status_code"), "details"),
+        F.when(first_path != F.col("doc_path"), "duplicate"),
+        F.when(~F.coalesce("adds_up", F.lit(False)), "amounts"),
+    ))
+    decided = checked.select(
+        "doc_path", "vendor_name", "vendor_id", "status_code", first_path.alias("first_path"), "total", "currency", holds.alias("holds")
+    )
+    files.write_parquet(decided.withColumn("release", F.size("holds") == 0), path, mode)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- over the stored tables
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -366,6 +395,12 @@ def run_scan_to_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_to_outcome_run(spark, listing, vendors, path, REPORT_CHECKED_AT, partitions=cores)
 
 
+def run_payment_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    texts = read_table(spark, tables_dir, "invoice_texts")
+    vendors = read_table(spark, tables_dir, "vendor_records")
+    return payment_release_job(spark, texts, vendors, _fresh(spark, "payment-release"))
+
+
 def run_text_check_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = read_table(spark, tables_dir, "ocr_results")
     vendors = read_table(spark, tables_dir, "vendor_records")
@@ -405,3 +440,15 @@ WITH l AS ({LATEST_RECOGNITION_PER_DOCUMENT_SQL}),
 c AS ({_checked_sql(q.features("(SELECT document_path AS doc_path, text FROM l)"), "document_path")})
 SELECT c.document_path, l.final_status, vendor_name, status_code, validation_success, comments, checked_at
 FROM c JOIN l USING (document_path)"""
+
+PAYMENT_RELEASE_SQL = f"""
+SELECT v.doc_path, vendor_name, vendor_id, status_code, first_path, total, currency, holds, len(holds) = 0 AS release
+FROM (
+  SELECT v.*, t.first_path, a.total, a.currency, list_filter([
+    CASE WHEN NOT {q.success('v.status_code')} THEN 'details' END,
+    CASE WHEN t.first_path <> v.doc_path THEN 'duplicate' END,
+    CASE WHEN NOT coalesce(a.adds_up, false) THEN 'amounts' END], lambda x: x IS NOT NULL) AS holds
+  FROM ({q.validated(q.features('invoice_texts'))}) v
+  JOIN (SELECT doc_path, CASE WHEN text = '' THEN doc_path ELSE min(doc_path) OVER (PARTITION BY text) END AS first_path
+        FROM (SELECT DISTINCT doc_path, text FROM invoice_texts)) t ON t.doc_path = v.doc_path
+  LEFT JOIN ({q.amounts('invoice_texts')}) a ON a.doc_path = v.doc_path) v"""

@@ -59,17 +59,17 @@ def features(source: str) -> str:
     FROM (SELECT DISTINCT doc_path, text FROM {source})"""
 
 
-def first_vendor() -> str:
+def first_vendor(vendors: str = "vendor_records") -> str:
     """The lowest-id vendor per case-folded name."""
-    return """
+    return f"""
     SELECT * FROM (
       SELECT lower(name) AS name_key, vendor_id, name, bank_account, email, phone_number,
              count(*) OVER (PARTITION BY lower(name)) AS vendors_sharing,
              row_number() OVER (PARTITION BY lower(name) ORDER BY vendor_id) AS rn
-      FROM vendor_records WHERE name IS NOT NULL) WHERE rn = 1"""
+      FROM {vendors} WHERE name IS NOT NULL) WHERE rn = 1"""
 
 
-def validated(invoices: str) -> str:
+def validated(invoices: str, vendors: str = "vendor_records") -> str:
     """Status per invoice; ``invoices`` has doc_path, vendor_name and the three contact fields."""
     return f"""
     SELECT i.doc_path, i.vendor_name,
@@ -80,7 +80,27 @@ def validated(invoices: str) -> str:
            WHEN lower({strip('i.email')}) IS DISTINCT FROM lower({strip('v.email')}) THEN 3
            WHEN {strip('i.phone_number')} IS DISTINCT FROM {strip('v.phone_number')} THEN 4
            ELSE 1 END AS INTEGER) AS status_code
-    FROM ({invoices}) i LEFT JOIN ({first_vendor()}) v ON {key('i.vendor_name')} = v.name_key"""
+    FROM ({invoices}) i LEFT JOIN ({first_vendor(vendors)}) v ON {key('i.vendor_name')} = v.name_key"""
+
+
+def amounts(texts: str) -> str:
+    """What the item lines and totals of each text say, for texts that have any."""
+    amount = "([0-9]{1,8}[.][0-9]{2})"
+    item = rf"[^|]* \| ([0-9]{{1,6}}) \| {amount} \| {amount}"
+    rows = {"subtotal": f"subtotal {amount}", "vat": f"vat [0-9]+% {amount}", "total": f"total due {amount} [a-z]{{3}}"}
+    last = {name: f"list_filter(lines, lambda x: regexp_full_match(x, '(?i){row}'))[-1]" for name, row in rows.items()}
+    read = ", ".join(f"CAST(regexp_extract({last[name]}, '(?i){row}', 1) AS DECIMAL(10,2)) AS {name}" for name, row in rows.items())
+    return f"""
+    SELECT *, coalesce(wrong_items = 0 AND items_total = subtotal AND subtotal + vat = total, false) AS adds_up FROM (
+      SELECT doc_path, len(items) AS items,
+        len(list_filter(items, lambda x: CAST(regexp_extract(x, '{item}', 1) AS DECIMAL(8,0))
+          * CAST(regexp_extract(x, '{item}', 2) AS DECIMAL(10,2)) <> CAST(regexp_extract(x, '{item}', 3) AS DECIMAL(10,2)))) AS wrong_items,
+        CAST(coalesce(list_sum(list_transform(items, lambda x: CAST(regexp_extract(x, '{item}', 3) AS DECIMAL(20,2)))), 0)
+          AS DECIMAL(20,2)) AS items_total,
+        {read}, upper(right({last['total']}, 3)) AS currency
+      FROM (SELECT *, list_filter(lines, lambda x: regexp_full_match(x, '{item}')) AS items
+            FROM (SELECT DISTINCT doc_path, list_transform(string_split(text, chr(10)), lambda x: {strip('x')}) AS lines FROM {texts})))
+    WHERE items > 0 OR total IS NOT NULL"""
 
 
 FIELDS_AS_INVOICES = """
