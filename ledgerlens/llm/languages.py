@@ -25,6 +25,7 @@ NOT_TEXT = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 TEXT_WEIGHT = 0.1  # neighbouring triples overlap, so they count as less than one observation each
 RIGHT_PAGES = 5.0  # rightly declared pages of each language that are taken as seen before
 HOST_PAGES = 5.0  # pages that the wider prior is worth
+UNKNOWN = "und"
 DECLARED = r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)"
 
 
@@ -42,7 +43,8 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang")
     """The languages of ``docs``, and the logarithm of each triple's share in each.
 
     All documents with a text and a language count. The driver holds one number
-    for each language and triple.
+    for each language and triple. Without any such document the only language is
+    ``und``, undetermined.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +60,7 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang")
     rows = docs.select(F.col(language).alias("language"), F.col(text).cast("binary").alias("text")).dropna()
     rows = rows.mapInArrow(count, "language string, triple long, n long")
     rows = rows.groupBy("language", "triple").agg(F.sum("n")).collect()
-    names = sorted({row[0] for row in rows})
+    names = sorted({row[0] for row in rows}) or [UNKNOWN]
     counts = np.ones((len(names), TRIPLES))
     for name, triple, n in rows:
         counts[names.index(name), triple] += n

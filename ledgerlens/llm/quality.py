@@ -75,6 +75,8 @@ def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = 48) -> Model:
 
 def vote(model: Model, terms: np.ndarray, neighbours: int = 15) -> np.ndarray:
     """For each row the share of label 1 among its neighbours, weighted by similarity."""
+    if not len(model.labels):
+        return np.ones(len(terms))
     near = unit(terms * model.weight @ model.basis) @ model.vectors.T
     k = min(neighbours, near.shape[1])
     top = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -89,6 +91,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", t
 
     Null labels and labelled keys without a document are left out. The sample is
     bounded by ``per_label``, so it is broadcast and its term counts are collected.
+    Without any labelled document there is nothing to hold against a text, and the
+    model scores all of them 1.
     """
     labels = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     sizes = {row[0]: row[1] for row in labels.groupBy("_label").count().collect()}
@@ -105,7 +109,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", t
 
     rows = found.selectExpr("cast(_label as double) _label", "_text").mapInArrow(terms, "label double, terms binary").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        nothing = np.zeros((0, 0), np.float32)
+        return Model(nothing, nothing, nothing, np.zeros(0, np.float32))
     rows.sort(key=lambda row: (row[0], bytes(row[1])))
     return fit(np.stack([np.frombuffer(row[1], np.float32) for row in rows]), np.array([row[0] for row in rows]))
 

@@ -1,30 +1,34 @@
 """Link embeddings that point almost the same way, and keep one of each group.
 
 Spherical k-means, fitted on a bounded sample, cuts the vectors of a label into
-cells. A vector is compared with the members of its own cell and of every cell
-whose border is near enough for a link to cross it, so no link is lost. Products
-are computed in blocks. A cell too large for one task is cut into chunks, and
-each pair of chunks is a task of its own.
+cells of a few hundred. A vector is compared with the members of its own cell and
+of every cell that a link from it can reach, by the cell's border and by its
+radius, so no link is lost. Products are computed in blocks.
+
+Neighbouring cells form a region, and a vector is sent once to each region that
+holds a cell within its reach. Members and visitors of a region are cut into
+chunks, and each pair of chunks is a task of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.linking import components_of, local_links
 from ledgerlens.llm.ranks import random_place
 
 SAMPLE = 20_000
-CELL_ROWS = 4_000
-MOST_CELLS = 1_024
+CELL_ROWS = 300
+MOST_CELLS = 4_096  # as many centres as a task compares every vector with; beyond that cells grow
 CHUNK_ROWS = 4_000
 BLOCK_ROWS = 256
-CELLS = "doc long, label string, copies long, vector array<double>, home int, cell int"
+VISITS = "doc long, label string, copies long, vector array<double>, home int, region int, at_home boolean"
 FOUND = "doc long, root long, links long"
 
 
@@ -45,35 +49,84 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _assign(batches: Iterator[pa.RecordBatch], centres: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
-    """A row for each cell in which a vector is to be compared; ``home`` is the cell it belongs to."""
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+class Cells(NamedTuple):
+    """Unit centres, the region of each, the largest angle of a member to its centre, and that of a link."""
+
+    centres: np.ndarray
+    region: np.ndarray
+    radius: np.ndarray
+    link: float
+
+    def within_reach(self, vectors: np.ndarray, home: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each vector can have a link into each of the cells."""
+        near = np.clip(vectors @ self.centres[cells].T, -1, 1)
+        own = self.centres[home]
+        # A link crosses a border only if it is long enough to get there.
+        length, apart = 2 * np.sin(self.link / 2), np.sqrt(np.maximum(0, 2 - 2 * own @ self.centres[cells].T))
+        border = (vectors * own).sum(1)[:, None] - near <= length * apart + 1e-7
+        return (home[:, None] == cells) | border & (np.arccos(near) <= self.radius[cells] + self.link + 1e-7)
+
+
+def _vectors_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    column = rows["vector"]
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return _unit(column.flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1))
+
+
+def make_cells(classes: DataFrame, centres: np.ndarray, regions: int, least: float) -> Cells:
+    """Cells around ``centres``, with neighbours in one region. Collects one number for each cell."""
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        angle = np.full(len(centres), -1.0)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                near = _vectors_of(batch.slice(at, BLOCK_ROWS)) @ centres.T
+                np.maximum.at(angle, near.argmax(1), np.arccos(np.clip(near.max(1), -1, 1)))
+        full = np.flatnonzero(angle >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(angle[full])], ["cell", "angle"])
+
+    radius = np.full(len(centres), -np.pi)
+    for cell, angle in classes.select("vector").mapInArrow(farthest, "cell long, angle double").groupBy("cell").agg(F.max("angle")).collect():
+        radius[cell] = angle
+    axis = np.linalg.svd(centres - centres.mean(0), full_matrices=False)[2][0]
+    place = np.argsort(np.argsort(centres @ axis, kind="stable"), kind="stable")
+    return Cells(centres, (place * regions // len(centres)).astype(np.int32), radius, float(np.arccos(np.clip(least, -1, 1))))
+
+
+def _visit(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
+    """A row for each region in which a vector is to be compared."""
+    every, regions = np.arange(len(cells.centres)), cells.region.max() + 1
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_ROWS):
             part = batch.slice(at, BLOCK_ROWS)
-            vectors = part["vector"].flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-            near = _unit(vectors) @ centres.T
-            home = near.argmax(1)
-            # A vector within reach is on the far side of a border only if the border is within reach.
-            row, cell = np.nonzero(near.max(1, keepdims=True) - near <= reach * apart[home] + 1e-9)
-            columns = [*part.take(pa.array(row)).columns, pa.array(home[row].astype(np.int32)), pa.array(cell.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "label", "copies", "vector", "home", "cell"])
+            vectors = _vectors_of(part)
+            home = (vectors @ cells.centres.T).argmax(1)
+            row, cell = np.nonzero(cells.within_reach(vectors, home, every))
+            row, region = np.divmod(np.unique(row * regions + cells.region[cell]), regions)
+            home = home[row]
+            added = [pa.array(home.astype(np.int32)), pa.array(region.astype(np.int32)), pa.array(cells.region[home] == region)]
+            yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, *added], [x.split()[0] for x in VISITS.split(", ")])
 
 
-def _compare(tile: pa.Table, least: float) -> pa.Table:
+def _compare(tile: pa.Table, cells: Cells, least: float) -> pa.Table:
     """Links of the visitors of a tile to its members, and what they join."""
     tile = tile.sort_by("doc")
-    ids, copies = tile["doc"].to_numpy(), tile["copies"].to_numpy()
-    vectors = _unit(tile["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1))
+    ids, copies, home = tile["doc"].to_numpy(), tile["copies"].to_numpy(), tile["home"].to_numpy()
+    vectors = _vectors_of(tile)
     visitors = np.flatnonzero(tile["visitor"].to_numpy(zero_copy_only=False))
     members = np.flatnonzero(tile["member"].to_numpy(zero_copy_only=False))
+    of_cell = {c: members[home[members] == c] for c in np.unique(home[members])}
+    names = np.array(list(of_cell), np.int64)
     pairs, links = [], np.zeros(len(ids), np.int64)
     for at in range(0, len(visitors), BLOCK_ROWS):
         rows = visitors[at : at + BLOCK_ROWS]
-        linked = (vectors[rows] @ vectors[members].T >= least) & (ids[rows][:, None] != ids[members][None])
-        links[rows] = linked @ copies[members]
-        a, b = np.nonzero(linked)
-        pairs.append((rows[a], members[b]))
+        reached = cells.within_reach(vectors[rows], home[rows], names)
+        for k, own in enumerate(of_cell.values()):
+            near = rows[reached[:, k]]
+            linked = (vectors[near] @ vectors[own].T >= least) & (ids[near][:, None] != ids[own][None])
+            links[near] += linked @ copies[own]
+            a, b = np.nonzero(linked)
+            pairs.append((near[a], own[b]))
     joined = local_links(ids, pairs)
     counted = np.flatnonzero(links)
     return pa.table(
@@ -116,7 +169,8 @@ def near_vectors(
         drawn = own.where(random_place(5, "doc") < SAMPLE / count).select("vector").limit(2 * SAMPLE).collect()
         sample = np.array([row[0] for row in drawn]) if drawn else np.eye(1, size)
         centres = fit_cells(_unit(sample), min(MOST_CELLS, largest // CELL_ROWS + 1))
-        tiles = _tiles(own, centres, least)
+        cells = make_cells(own, centres, largest // CHUNK_ROWS + 1, least)
+        tiles = _found(own, cells, least)
         found = tiles if found is None else found.unionByName(tiles)
     if found is None:
         return given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -135,25 +189,39 @@ def near_vectors(
     )
 
 
-def _tiles(classes: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
-    """Links and joins found in every pair of chunks of every cell."""
-    reach = float(np.sqrt(max(0.0, 2 - 2 * least)))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _assign(batches, centres, reach)
+def _found(classes: DataFrame, cells: Cells, least: float) -> DataFrame:
+    """Links and joins found in all tiles."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, least)
-
-    dealt = classes.mapInArrow(assign, CELLS)
-    sizes = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
-    dealt = dealt.join(sizes, ["label", "cell"]).withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = dealt.withColumn("other", other).withColumn("at_home", F.col("home") == F.col("cell"))
-    same = F.col("chunk") == F.col("other")
-    # A row visits the tiles of all chunks and is a member in the tiles of all visitors.
-    role = F.struct(F.col("chunk").alias("a"), F.col("other").alias("b"), F.lit(True).alias("visitor"), (same & F.col("at_home")).alias("member"))
-    hosts = F.struct(F.col("other").alias("a"), F.col("chunk").alias("b"), F.lit(False).alias("visitor"), F.lit(True).alias("member"))
-    roles = F.when(same | ~F.col("at_home"), F.array(role)).otherwise(F.array(role, hosts))
-    dealt = dealt.withColumn("role", F.explode(roles)).select("label", "cell", "role.*", "doc", "copies", "vector")
-    return dealt.groupBy("label", "cell", "a", "b").applyInArrow(compare, FOUND)
+        return _compare(tile, cells, least)
+
+    return _tiles(classes, cells).groupBy("label", "region", "a", "b").applyInArrow(compare, FOUND)
+
+
+def _tiles(classes: DataFrame, cells: Cells) -> DataFrame:
+    """``label, region, a, b`` name a tile; its rows are members of chunk ``a`` or visitors of chunk ``b``, or both.
+
+    A pair of chunks of a region is a tile, so the rows grow with the square of the
+    vectors within reach of each other, divided by ``CHUNK_ROWS``.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _visit(batches, cells)
+
+    def chunks(rows: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(rows / CHUNK_ROWS)).cast("int")
+
+    dealt = classes.mapInArrow(visit, VISITS)
+    sizes = dealt.groupBy("label", "region").agg(chunks(F.count_if("at_home")).alias("as"), chunks(F.count("*")).alias("bs"))
+    dealt = dealt.join(sizes, ["label", "region"])
+    a, b = (F.pmod(F.xxhash64("doc", F.lit(n)), f"{x}s").cast("int") for n, x in enumerate("ab"))
+    dealt = dealt.withColumns({"own_a": a, "own_b": b})
+
+    def role(a: Column, b: Column) -> Column:
+        member = F.col("at_home") & (a == F.col("own_a"))
+        return F.struct(a.alias("a"), b.alias("b"), (b == F.col("own_b")).alias("visitor"), member.alias("member"))
+
+    visits = F.transform(F.sequence(F.lit(0), F.col("as") - 1), lambda a: role(a, F.col("own_b")))
+    hosts = F.transform(F.sequence(F.lit(0), F.col("bs") - 1), lambda b: role(F.col("own_a"), b))
+    roles = F.when(F.col("at_home"), F.array_union(visits, hosts)).otherwise(visits)
+    return dealt.withColumn("role", F.explode(roles)).select("label", "region", "role.*", "doc", "copies", "vector", "home")

@@ -222,6 +222,25 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert vectors.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_compared_rows_grow_with_the_square_at_most(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CHUNK_ROWS", 100)
+    counts = []
+    for n in (1000, 2000):
+        data = np.random.default_rng(6).normal(size=(n, 16))  # without clusters, so that nothing is out of reach
+        frame = spark.createDataFrame([(k, "a", 1, x.tolist()) for k, x in enumerate(data)], "doc long, label string, copies long, vector array<double>")
+        centres = vectors.fit_cells(data / np.linalg.norm(data, axis=1, keepdims=True), n // 40)
+        cells = vectors.make_cells(frame, centres, n // 100 + 1, 0.93)
+        counts.append(vectors._tiles(frame, cells).count())
+    assert counts[0] < 2 * 1000**2 / 100 and counts[1] < 4.4 * counts[0]
+
+
+def test_far_cells_are_out_of_reach(spark):
+    data = np.repeat(np.eye(20), 30, axis=0) + np.random.default_rng(7).normal(scale=0.01, size=(600, 20))
+    frame = spark.createDataFrame([(k, "a", 1, x.tolist()) for k, x in enumerate(data)], "doc long, label string, copies long, vector array<double>")
+    cells = vectors.make_cells(frame, np.eye(20), 20, 0.93)
+    assert vectors._tiles(frame, cells).count() == 600
+
+
 def test_quality_on_held_out_documents(spark, tables, docs, none):
     given = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
