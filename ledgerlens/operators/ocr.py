@@ -8,7 +8,7 @@ never on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,3 +131,28 @@ def latest_recognition(responses: DataFrame) -> DataFrame:
         F.when(final, F.col("b._text")).otherwise(F.lit("")).alias("text"),
         "requests",
     )
+
+
+def backlog(responses: DataFrame) -> DataFrame:
+    """How many requests are open after each moment at which one opens or closes.
+
+    A request is open from its first poll to its first final one. The running total
+    is cut by day: a window inside each day starts from the total of the days before.
+    """
+    final = F.when(_is_final(F.col("status")), F.col("polled_at"))
+    requests = responses.groupBy("operation_id").agg(F.min("polled_at").alias("opened_at"), F.min(final).alias("closed_at"))
+
+    def event(at: str, opened: int) -> Column:
+        return F.struct(F.col(at).alias("changed_at"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("closed"))
+
+    events = requests.select(F.explode(F.array(event("opened_at", 1), event("closed_at", 0))).alias("e")).select("e.*")
+    moments = events.where("changed_at is not null").groupBy("changed_at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    moments = moments.withColumns({"day": F.to_date("changed_at"), "change": F.col("opened") - F.col("closed")})
+    # One row a day is all that a single task has to put in order.
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("day").agg(F.sum("change").alias("_sum"))
+    days = days.select("day", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("changed_at"))
+    return moments.withColumn("_running", running).join(days, "day").select(
+        "changed_at", "opened", "closed", (F.col("_before") + F.col("_running")).alias("open_requests")
+    )

@@ -9,7 +9,7 @@ per-bucket summaries, which hold at most one row per company and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timefn import epoch_micros, hour_index
@@ -125,3 +125,42 @@ def repeat_failure_escalations(log: DataFrame, count: int = 3, window_days: int
         F.min("t").alias("escalated_at"),
         F.min_by("window_failures", "t").cast("long").alias("window_failures"),
     )
+
+
+def failure_rate_shifts(log: DataFrame, threshold: float = 1.36, bucket_hours: int = 1) -> DataFrame:
+    """Companies whose failure rate changed, and the time that parts before and after best.
+
+    A split is as strong as the failures before it are away from their fair share,
+    in units that make companies comparable: chance alone reaches 1.36 in one long
+    history of twenty. Counts before each time come from hour totals and a running
+    count inside the hour, so a company's history spans as many tasks as it has hours.
+    """
+    counts = [F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("f")]
+    per_time = bucketed_checks(log, bucket_hours).groupBy(CK, "bucket", "t").agg(*counts)
+    before = Window.partitionBy(CK, "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = per_time.groupBy(CK, "bucket").agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+    company = Window.partitionBy(CK)
+    earlier = company.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+
+    def upto(column: str, window: Window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    buckets = buckets.select(
+        CK, "bucket", upto("n", earlier).alias("_i"), upto("f", earlier).alias("_k"),
+        F.sum("n").over(company).alias("_n"), F.sum("f").over(company).alias("_f"),
+    ).where("_f > 0 and _f < _n")
+    splits = per_time.select(CK, "bucket", "t", upto("n", before).alias("i"), upto("f", before).alias("k")).join(buckets, [CK, "bucket"])
+    splits = splits.withColumns({"i": F.col("i") + F.col("_i"), "k": F.col("k") + F.col("_k")}).where("i > 0")
+    # Whole numbers, so that equally strong splits are found equal; the earliest of them wins.
+    away = F.abs(F.col("_n") * F.col("k") - F.col("i") * F.col("_f"))
+    best = splits.groupBy(CK).agg(F.min(F.struct((-away).alias("away"), "t", "i", "k", "_n", "_f")).alias("b")).select(CK, "b.*")
+    n, f, i, k = (F.col(c).cast("double") for c in ("_n", "_f", "i", "k"))
+    return best.select(
+        CK,
+        F.col("t").alias("shifted_at"),
+        F.col("i").alias("checks_before"),
+        (k / i).alias("failure_rate_before"),
+        (F.col("_n") - F.col("i")).alias("checks_after"),
+        ((f - k) / (n - i)).alias("failure_rate_after"),
+        (-F.col("away") / F.sqrt(n * f * (n - f))).alias("strength"),
+    ).where(F.col("strength") >= threshold)

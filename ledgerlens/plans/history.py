@@ -42,6 +42,11 @@ def repeat_failure_escalations(spark: SparkSession, tables_dir: str) -> DataFram
     return sequences.repeat_failure_escalations(validation_log(spark, tables_dir))
 
 
+def failure_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies whose failure rate changed at some time, and when."""
+    return sequences.failure_rate_shifts(validation_log(spark, tables_dir))
+
+
 def audit_log_dedup(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the de-duplicated log, with copy counts, as a new table and read it back."""
     out_path = out_path or work_dir(spark, "audit-log-dedup")
@@ -182,3 +187,16 @@ SELECT CAST(date_trunc('month', date_of_check) AS DATE) AS month,
     ELSE 'other' END AS reason,
   count(*) AS failures, CAST(sum(total_cost) AS DECIMAL(20, 2)) AS total_cost
 FROM {q.DISTINCT_LOG} WHERE validation_success = false AND date_of_check IS NOT NULL GROUP BY 1, 2"""
+
+# Every split of every company's history, counted by running totals.
+FAILURE_RATE_SHIFTS_SQL = f"""
+WITH t AS (SELECT company_key, t, count(*) AS c, count(*) FILTER (WHERE failed) AS x FROM ({_CHECKS}) GROUP BY ALL),
+r AS (SELECT company_key, t, sum(c) OVER w - c AS i, sum(x) OVER w - x AS k,
+        sum(c) OVER (PARTITION BY company_key) AS n, sum(x) OVER (PARTITION BY company_key) AS f
+      FROM t WINDOW w AS (PARTITION BY company_key ORDER BY t)),
+b AS (SELECT *, row_number() OVER (PARTITION BY company_key ORDER BY abs(n * k - i * f) DESC, t) AS place
+      FROM r WHERE i > 0 AND f > 0 AND f < n)
+SELECT company_key, t AS shifted_at, CAST(i AS BIGINT) AS checks_before, k / i AS failure_rate_before,
+  CAST(n - i AS BIGINT) AS checks_after, (f - k) / (n - i) AS failure_rate_after,
+  abs(n * k - i * f) / sqrt(CAST(n AS DOUBLE) * f * (n - f)) AS strength
+FROM b WHERE place = 1 AND abs(n * k - i * f) / sqrt(CAST(n AS DOUBLE) * f * (n - f)) >= 1.36"""

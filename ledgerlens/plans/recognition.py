@@ -34,6 +34,11 @@ def stuck_ocr_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ocr.stuck_operations(ocr_responses(spark, tables_dir))
 
 
+def recognition_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open recognition requests over time, to size the recogniser and see when it falls behind."""
+    return ocr.backlog(ocr_responses(spark, tables_dir))
+
+
 def latest_recognition_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ocr.latest_recognition(ocr_responses(spark, tables_dir))
 
@@ -141,3 +146,11 @@ SELECT path, CASE WHEN ok THEN 'succeeded' ELSE 'failed' END AS status,
   CASE WHEN ok THEN [{{'lines': list_transform(lines, lambda l: {{'text': l}})}}] ELSE [] END AS pages,
   CASE WHEN ok THEN array_to_string(list_transform(lines, lambda l: l || chr(10)), '') ELSE '' END AS text
 FROM s"""
+
+RECOGNITION_BACKLOG_SQL = f"""
+WITH r AS (SELECT min(polled_at) AS o, min(polled_at) FILTER (WHERE status IN ('succeeded', 'failed')) AS c
+           FROM {_POLLS} GROUP BY operation_id),
+t AS (SELECT o AS changed_at FROM r UNION SELECT c FROM r WHERE c IS NOT NULL)
+SELECT changed_at, (SELECT count(*) FROM r WHERE o = changed_at) AS opened, (SELECT count(*) FROM r WHERE c = changed_at) AS closed,
+  (SELECT count(*) FROM r WHERE o <= changed_at) - (SELECT count(*) FROM r WHERE c <= changed_at) AS open_requests
+FROM t"""

@@ -122,42 +122,53 @@ def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:
     return contents.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))
 
 
-def read_binary_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_binary_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """One row per file of ``folder``, empty ones included: ``path, length, content``.
 
     Files are read whole on the executors. Names starting with '_' or '.' are
     taken for markers of unfinished work and left out. A pattern such as
-    ``folder/*.pdf`` reads only the files that match.
+    ``folder/*.pdf`` reads only the files that match; ``recursive`` also reads the
+    folders below.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    empty = _empty_files(files).select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
-    return files.select("path", "length", "content").unionByName(empty)
+    files = _binary_files(spark, folder, recursive)
+    return files.select("path", "length", "content").unionByName(empty_files(spark, folder, recursive))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """``path, length, modification_time`` of each file of ``folder``; no file is read.
 
     Empty files have length 0 and no time.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    files = _binary_files(spark, folder, recursive)
     known = files.select("path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"))
-    empty = _empty_files(files).withColumn("length", F.lit(0).cast("long"))
-    return known.unionByName(empty, allowMissingColumns=True)
+    return known.unionByName(empty_files(spark, folder, recursive).drop("content"), allowMissingColumns=True)
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """``path`` of each zero-length file, which Spark lists but gives no row.
+def empty_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """``path, length, content`` of each file without bytes, which Spark lists but gives no row.
 
-    The list that the scan already holds goes back to Spark as one value.
+    They are what is left of the list once every file with a row is taken out. The
+    list is dealt to the tasks as rows, so the plan stays small in a large folder.
     """
-    spark = files.sparkSession
-    listed = Column(spark._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles()))
-    listed = spark.range(1).select(F.explode(listed).alias("name"))
+    files = _binary_files(spark, folder, recursive)
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string")
     # Listed names are percent-encoded, and a plus sign stands for itself. Rows
     # name a file without a host as file:/..., the list as file:///...
     path = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, "^([^:/]+):///", "$1:/")
-    return listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
+    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
+    return empty.select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """What follows ``folder`` in the column ``path``, from its first '/'."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    return F.substring("path", len(root.rstrip("/")) + 1, 2**31 - 1)
+
+
+def _binary_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
 
 
 # The fixed schema of Spark's binary file source.
@@ -173,8 +184,9 @@ def stream_binary_folder(spark: SparkSession, folder: str, max_files_per_trigger
     """New files of a scan folder as a stream of ``path, modification_time, length, content``.
 
     The file source's checkpointed log hands each new file to one micro-batch
-    only, across restarts. Names starting with '_' or '.' and empty files are
-    skipped by Spark's file index.
+    only, across restarts. Folders below are read too. Names starting with '_' or
+    '.' are skipped. Empty files start a micro-batch but give no row; a job that is
+    told the folder finds them with ``empty_files``.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if max_files_per_trigger:

@@ -25,8 +25,9 @@ from ledgerlens import schemas
 from ledgerlens.functions.timefn import start_of_hour
 from ledgerlens.operators import documents, ocr, outcomes
 from ledgerlens.plans import jobs
+from ledgerlens.sources.files import empty_files
 from ledgerlens.sources.tables import day_partition, read_latest, upsert
-from ledgerlens.streaming.sinks import start
+from ledgerlens.streaming.sinks import start, write_batch_partition
 
 # ------------------------------------------------------------------ alerts
 
@@ -202,17 +203,6 @@ SCAN_OUTCOMES = T.StructType([
 ])
 
 
-def _write_batch_partition(df: DataFrame, path: str, stream: str, epoch: int) -> None:
-    """Write one micro-batch of a stream as a partition of its own; a replay replaces it."""
-    (
-        df.withColumns({"stream": F.lit(stream), "batch": F.lit(epoch).cast("long")})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stream", "batch")
-        .parquet(path)
-    )
-
-
 def scan_stream_outcomes(
     spark: SparkSession,
     files: DataFrame,
@@ -223,6 +213,7 @@ def scan_stream_outcomes(
     deadline_seconds: float = 60.0,
     sender: str = "invoice-checks@example.com",
     recipient: str = "accounts-payable@example.com",
+    folder: str | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Check new scanned files as they land, each once across restarts.
@@ -235,11 +226,18 @@ def scan_stream_outcomes(
     replaces its partition instead of adding rows. Alerts merge into the
     keyed outbox. The vendor snapshot is read once per batch. A stream is known
     by its checkpoint folder, so a new one adds to the same outputs.
+
+    A stream of real files has no rows for empty ones. Name its ``folder`` to give
+    them an outcome too: each batch then adds the empty files that no other batch
+    has written. That lists the folder once more, as the stream itself does.
     """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, epoch: int) -> None:
-        listed = documents.list_documents(batch)
+        listed = documents.list_documents(batch.select("path", "length", "content"))
+        if folder:
+            empty = documents.list_documents(empty_files(spark, folder, recursive=True))
+            listed = listed.unionByName(empty.join(_scans_of_other_batches(spark, out_dir, stream, epoch), "path", "left_anti"))
         recognised = documents.recognise(listed, recogniser_factory, deadline_seconds=deadline_seconds)
         # Recognise once per batch: later steps read the checkpointed result.
         recognised = recognised.select("path", "status", "text").checkpoint()
@@ -247,14 +245,23 @@ def scan_stream_outcomes(
         checked = jobs.check_invoices(recognised.select("path", "text"), vendors, None, key="path")
         result = checked.join(recognised.select("path", F.col("status").alias("recognition_status")), "path")
         result = result.select(*SCAN_OUTCOMES.fieldNames()).checkpoint()
-        _write_batch_partition(result, f"{out_dir}/outcomes", stream, epoch)
+        write_batch_partition(result, f"{out_dir}/outcomes", stream, epoch)
         as_outcomes = result.select(F.col("path").alias("invoice_ref"), "vendor_name", "status_code", "checked_at")
-        _write_batch_partition(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log", stream, epoch)
+        write_batch_partition(outcomes.audit_records(as_outcomes), f"{out_dir}/audit_log", stream, epoch)
         jobs.alert_job(spark, as_outcomes, f"{out_dir}/alert_outbox", sender, recipient)
 
     return start(files, write, checkpoint, **trigger)
 
 
+def _scans_of_other_batches(spark: SparkSession, out_dir: str, stream: str, epoch: int) -> DataFrame:
+    """``path`` of each scan with an outcome, except for those that this batch wrote before a replay."""
+    schema = T.StructType([*SCAN_OUTCOMES, T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())])
+    # An empty partition makes sure that there is a table to read before the first batch.
+    write_batch_partition(spark.createDataFrame([], SCAN_OUTCOMES), f"{out_dir}/outcomes", stream, epoch)
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/outcomes")
+    return stored.where((F.col("stream") != stream) | (F.col("batch") != epoch)).select("path")
+
+
 def read_scan_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(SCAN_OUTCOMES).parquet(f"{out_dir}/outcomes")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -40,6 +41,17 @@ def start(
     return writer.start()
 
 
+def write_batch_partition(df: DataFrame, path: str, stream: str, epoch: int) -> None:
+    """Write one micro-batch of a stream as a partition of its own; a replay replaces it."""
+    (
+        df.withColumns({"stream": F.lit(stream), "batch": F.lit(epoch).cast("long")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("stream", "batch")
+        .parquet(path)
+    )
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination()

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators.documents import list_documents, list_folder, recognise
+from ledgerlens.operators.documents import list_documents, list_folder, read_scans, recognise
 from ledgerlens.plans import jobs
 from ledgerlens.sources import files, jdbc
 from ledgerlens.sources.tables import read_latest, upsert
@@ -73,6 +73,32 @@ def test_binary_folder_listing(spark, scratch):
     assert got == stored
 
 
+def test_scans_below_a_folder_are_read_completely(spark, scratch):
+    stored = {"/a b%20+é.pdf": b"1", "/x%41+y é/c d.PDF": b"\x00\xff", "/x%41+y é/deep/+%.tif": b"", "/x%41+y é/e.jpg": b"", "/😀/1.png": b"2"}
+    others = {"/notes.txt": b"3", "/x%41+y é/_SUCCESS": b"", "/x%41+y é/.part.pdf": b"4"}
+    folder = f"{scratch}/scans 😀+%41"
+    for path, data in {**stored, **others}.items():
+        os.makedirs(os.path.dirname(folder + path), exist_ok=True)
+        with open(folder + path, "wb") as fh:
+            fh.write(data)
+    for root in (folder, f"{folder}/"):
+        got = {r["path"]: (r["length"], bytes(r["content"])) for r in read_scans(spark, root).collect()}
+        assert got == {path: (len(data), data) for path, data in stored.items()}
+
+
+def test_plan_of_a_large_folder_stays_small(spark, scratch):
+    sizes = []
+    for count in (10, 300):
+        folder = f"{scratch}/{count}"
+        os.makedirs(folder)
+        for k in range(count):
+            open(f"{folder}/{k}.pdf", "wb").close()
+        listed = files.empty_files(spark, folder)
+        assert listed.count() == count
+        sizes.append(len(listed._jdf.queryExecution().toString()))
+    assert abs(sizes[1] - sizes[0]) < 200
+
+
 def test_empty_scan_gets_an_outcome(spark, tables, scratch):
     folder = f"{scratch}/scans"
     os.makedirs(folder)

@@ -84,3 +84,24 @@ def test_repeat_failure_escalations(spark, seed):
     got = {r["company_key"]: (r["escalated_at"], r["window_failures"])
            for r in sequences.repeat_failure_escalations(df).collect()}
     assert got == _escalations(rows)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_failure_rate_shifts(spark, seed):
+    rows = _random_log(seed)
+    # A made-up company that begins to fail half way.
+    turn = BASE + dt.timedelta(hours=100)
+    rows += [("Delta", BASE + dt.timedelta(hours=h) < turn or h % 4 > 0, "c", BASE + dt.timedelta(hours=h), None) for h in range(200)]
+    expected = {}
+    for key, checks in _checks_by_company(rows).items():
+        n, f = len(checks), sum(failed for _, failed in checks)
+        for t in sorted({t for t, _ in checks})[1:]:
+            before = [failed for u, failed in checks if u < t]
+            away = abs(n * sum(before) - len(before) * f)
+            if 0 < f < n and away > expected.get(key, (0,))[0]:
+                expected[key] = (away, t, len(before), away / (n * f * (n - f)) ** 0.5)
+    got = {r["company_key"]: r for r in sequences.failure_rate_shifts(spark.createDataFrame(rows, schemas.VALIDATION_LOG), 0.0).collect()}
+    assert {k: (r["shifted_at"], r["checks_before"], round(r["strength"], 9)) for k, r in got.items()} == {
+        k: (t, i, round(s, 9)) for k, (_, t, i, s) in expected.items()
+    }
+    assert got["delta"]["shifted_at"] == turn and got["delta"]["strength"] > 1.36 and got["delta"]["failure_rate_before"] == 0

@@ -8,6 +8,7 @@ from ledgerlens import schemas
 from ledgerlens.operators import ocr, outcomes
 from ledgerlens.plans import jobs
 from ledgerlens.streaming import jobs as streams
+from ledgerlens.streaming import overdue
 from ledgerlens.streaming.sinks import run_to_end
 
 
@@ -142,3 +143,42 @@ def test_scan_stream_over_a_real_folder(spark, scratch, small_tables):
     got = streams.read_scan_outcomes(spark, out).collect()
     assert len(got) == 6 and len({r["path"] for r in got}) == 6
     assert all(r["recognition_status"] == "succeeded" for r in got)
+
+
+def test_scan_stream_gives_empty_files_one_outcome(spark, scratch, small_tables):
+    import os
+
+    from ledgerlens.sources import files as file_sources
+
+    jobs.write_vendor_snapshot(spark.read.parquet(f"{small_tables}/vendor_records.parquet"), f"{scratch}/snapshot")
+    folder, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up scans: the second run finds only an empty one, the third nothing new.
+    for run in ({"day 1/a.pdf": b"Nobody Ltd\n", "day 1/empty+1.pdf": b"", "day 1/notes.txt": b""}, {"day 2/empty.pdf": b""}, {}):
+        for name, data in run.items():
+            os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+            with open(f"{folder}/{name}", "wb") as fh:
+                fh.write(data)
+        stream = file_sources.stream_binary_folder(spark, f"{folder}/*")
+        run_to_end(streams.scan_stream_outcomes(spark, stream, f"{scratch}/snapshot", out, f"{scratch}/cp", folder=folder))
+    got = sorted((r["path"].split("landing/")[1], r["status_code"]) for r in streams.read_scan_outcomes(spark, out).collect())
+    assert got == [("day 1/a.pdf", -1), ("day 1/empty+1.pdf", 0), ("day 2/empty.pdf", 0)]
+
+
+def test_overdue_requests_are_warned_of_once(spark, scratch):
+    def poll(op, seconds, status="running"):
+        return (op, f"doc/{op}", T0 + dt.timedelta(seconds=seconds), status, None)
+
+    # Made-up polls. c's timely answer and b's earlier first poll come in late.
+    chunks = [
+        [poll("a", 0), poll("a", 1), poll("b", 0), poll("c", 0), poll("d", 0), poll("d", 2, "succeeded")],
+        [poll("a", 3), poll("b", 2, "failed"), poll("e", 3)],
+        [poll("c", 1, "succeeded"), poll("a", 9, "failed"), poll("a", 3)],
+        [poll("b", -5), poll("f", 40 * 86400)],
+    ]
+    out, warned = f"{scratch}/overdue", []
+    for chunk in chunks:
+        _feed(spark, [chunk], schemas.OCR_RESULTS, scratch, lambda s, cp: overdue.overdue_requests_stream(spark, s, out, cp))
+        warned.append(sorted(r["operation_id"] for r in overdue.read_warnings(spark, out).collect()))
+    assert warned == [[], ["a", "c"], ["a", "c", "e"], ["a", "b", "c", "e"]]
+    got = {r["operation_id"]: r["answered_at"] for r in overdue.read_overdue_requests(spark, out).collect()}
+    assert got == {"a": T0 + dt.timedelta(seconds=9), "b": T0 + dt.timedelta(seconds=2), "e": None}
