@@ -124,7 +124,7 @@ def record_quality(vendors: DataFrame) -> DataFrame:
     return flagged.withColumn("issues", issues.cast("int")).where(F.col("issues") > 0)
 
 
-def _contact_values(vendors: DataFrame, named_only: bool = True) -> DataFrame:
+def contact_values(vendors: DataFrame, named_only: bool = True) -> DataFrame:
     """(vendor_id, name_key, field, value) for each non-empty normalised contact field."""
     named = vendors.where(F.col("name").isNotNull()) if named_only else vendors
     entries = F.array(
@@ -141,7 +141,7 @@ def _contact_values(vendors: DataFrame, named_only: bool = True) -> DataFrame:
 
 def shared_details(vendors: DataFrame) -> DataFrame:
     """Contact values held by vendors of two or more different names."""
-    agg = _contact_values(vendors).groupBy("field", "value").agg(
+    agg = contact_values(vendors).groupBy("field", "value").agg(
         F.countDistinct("name_key").alias("names"),
         F.array_sort(F.collect_list("vendor_id")).alias("vendor_ids"),
     )
@@ -157,7 +157,7 @@ def link_values(vendors: DataFrame) -> DataFrame:
     names = vendors.where(F.col("name").isNotNull()).select(
         "vendor_id", F.lit("name").alias("field"), name_key("name").alias("value")
     ).where(F.col("value") != "")
-    contacts = _contact_values(vendors, named_only=False).select("vendor_id", "field", "value")
+    contacts = contact_values(vendors, named_only=False).select("vendor_id", "field", "value")
     return names.unionByName(contacts)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import amounts, changes, duplicates, past_checks, validate, vendors
+from ledgerlens.operators import amounts, changes, duplicates, matching, past_checks, spreading, validate, vendors
 from ledgerlens.plans import sqlparts as q
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, work_dir
 
 
 def vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +142,26 @@ def vendor_update_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.recheck_after_update(invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir), later)
 
 
+def match_vendors(spark: SparkSession, invoices: DataFrame, vendors: DataFrame, weights_path: str) -> DataFrame:
+    """Learn the weight of each field, store them at ``weights_path``, and find each invoice's likeliest vendor."""
+    found = matching.agreements(invoices, vendors).checkpoint()
+    weights = matching.learn_weights(invoices, vendors, found)
+    matching.weights_table(spark, weights).write.mode("overwrite").parquet(weights_path)
+    return matching.likeliest_vendors(found, weights)
+
+
+def vendor_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely vendor of every invoice, also where its name is lost or misread."""
+    path = f"{work_dir(spark, 'vendor-match')}/weights"
+    return match_vendors(spark, invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir), path)
+
+
+def account_risk_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors with failed bank account checks, and those that share details with them."""
+    failures = vendor_status_summary(spark, tables_dir).select("vendor_id", F.col("account_failures").alias("own"))
+    return spreading.spread_risk(vendor_master(spark, tables_dir), failures)
+
+
 VENDOR_FIRST_MATCH_SQL = f"""
 SELECT name_key, vendor_id, name, bank_account, email, phone_number, vendors_sharing
 FROM ({q.first_vendor()})"""
