@@ -62,7 +62,7 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
 
 
 def candidate_pairs(
-    texts: DataFrame, threshold: float = 0.8, bands: int = 24, rows_per_band: int = 8, seed: int = 17
+    texts: DataFrame, threshold: float = 0.8, bands: int = 14, rows_per_band: int = 6, seed: int = 17
 ) -> DataFrame:
     """Pairs ``_ha < _hb`` of text digests that share a band of MinHash values.
 
@@ -113,13 +113,13 @@ def near_duplicate_pairs(
     texts: DataFrame,
     key: str = "doc_path",
     threshold: float = 0.8,
-    bands: int = 24,
-    rows_per_band: int = 8,
+    bands: int = 14,
+    rows_per_band: int = 6,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` whose shingle sets have Jaccard index >= ``threshold``.
 
     With the defaults a pair of similarity 0.9 is found with probability above 0.999,
-    and one of 0.8 with 0.98. Every reported similarity is computed
+    and one of 0.8 with 0.986. Every reported similarity is computed
     exactly from the two sets of 64-bit shingle hashes, so no pair below the
     threshold is returned. Identical texts are collapsed before hashing; all
     their pairs are returned with similarity 1, so k copies of a text give

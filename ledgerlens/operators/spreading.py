@@ -23,7 +23,7 @@ def spread_risk(vendors: DataFrame, own: DataFrame, tolerance: float = 1e-9) ->
     take no part in the rounds.
     """
     start = vendors.select("vendor_id").join(own, "vendor_id", "left").select("vendor_id", F.coalesce("own", F.lit(0)).cast("long").alias("own"))
-    details = contact_values(vendors, named_only=False).select("vendor_id", "field", "value").distinct()
+    details = contact_values(vendors).select("vendor_id", "field", "value").distinct()
     held = details.groupBy("field", "value").agg(F.count("*").alias("holders"))
     held = held.withColumn("detail", F.monotonically_increasing_id()).checkpoint()
     edges = details.join(held, ["field", "value"]).select("vendor_id", "detail", "holders")

@@ -124,23 +124,25 @@ def record_quality(vendors: DataFrame) -> DataFrame:
     return flagged.withColumn("issues", issues.cast("int")).where(F.col("issues") > 0)
 
 
-def contact_values(vendors: DataFrame, named_only: bool = True) -> DataFrame:
+def contact_values(vendors: DataFrame) -> DataFrame:
     """(vendor_id, name_key, field, value) for each non-empty normalised contact field."""
-    named = vendors.where(F.col("name").isNotNull()) if named_only else vendors
     entries = F.array(
         F.struct(F.lit("bank_account").alias("field"), strip("bank_account").alias("value")),
         F.struct(F.lit("email").alias("field"), F.lower(strip("email")).alias("value")),
         F.struct(F.lit("phone_number").alias("field"), strip("phone_number").alias("value")),
     )
     return (
-        named.select("vendor_id", name_key("name").alias("name_key"), F.explode(entries).alias("e"))
+        vendors.select("vendor_id", name_key("name").alias("name_key"), F.explode(entries).alias("e"))
         .select("vendor_id", "name_key", "e.field", "e.value")
         .where(F.col("value").isNotNull() & (F.col("value") != ""))
     )
 
 
 def shared_details(vendors: DataFrame) -> DataFrame:
-    """Contact values held by vendors of two or more different names."""
+    """Contact values held by vendors of two or more different names, with all who hold them.
+
+    A vendor without a name is no name of its own, but is listed with the others.
+    """
     agg = contact_values(vendors).groupBy("field", "value").agg(
         F.countDistinct("name_key").alias("names"),
         F.array_sort(F.collect_list("vendor_id")).alias("vendor_ids"),
@@ -157,7 +159,7 @@ def link_values(vendors: DataFrame) -> DataFrame:
     names = vendors.where(F.col("name").isNotNull()).select(
         "vendor_id", F.lit("name").alias("field"), name_key("name").alias("value")
     ).where(F.col("value") != "")
-    contacts = contact_values(vendors, named_only=False).select("vendor_id", "field", "value")
+    contacts = contact_values(vendors).select("vendor_id", "field", "value")
     return names.unionByName(contacts)
 
 

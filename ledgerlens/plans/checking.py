@@ -241,7 +241,7 @@ WHERE value IS NOT NULL AND value <> ''"""
 
 SHARED_VENDOR_DETAILS_SQL = f"""
 SELECT field, value, count(DISTINCT name_key) AS names, list_sort(list(vendor_id)) AS vendor_ids
-FROM ({_CONTACTS}) WHERE name_key IS NOT NULL
+FROM ({_CONTACTS})
 GROUP BY field, value HAVING count(DISTINCT name_key) >= 2"""
 
 DUPLICATE_INVOICE_TEXTS_SQL = """
