@@ -124,7 +124,8 @@ def invoices(spark):
 
 def test_vendor_names_and_details_held_twice(master):
     same(vendors.duplicate_names(master), [("acme", 2, [1, 2], 1)])
-    same(vendors.shared_details(master), [("phone_number", "111-222-3333", 2, [1, 5])])
+    # Vendor 4 has no name: it is none of the two, but holds the number too.
+    same(vendors.shared_details(master), [("phone_number", "111-222-3333", 2, [1, 4, 5])])
 
 
 def test_faults_of_vendor_records(master):
