@@ -39,6 +39,32 @@ def dedup_with_copies(log: DataFrame) -> DataFrame:
     return log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def cleaned_history(log: DataFrame) -> DataFrame:
+    """The log in one notation: each distinct check with its copies, and what makes it unusable.
+
+    The comment tells the status code, and a missing result follows from the code.
+    ``problem`` names the first of: no company, no date, no result, or a result that
+    contradicts the comment.
+    """
+    codes_by_text = F.create_map(*[x for code, text in codes.COMMENTS.items() for x in (F.lit(text.lower()), F.lit(code))])
+    rows = log.select(
+        F.nullif(name_key("company"), F.lit("")).alias("company_key"),
+        F.try_element_at(codes_by_text, name_key("comments")).alias("status_code"),
+        "validation_success", "date_of_check", "total_cost",
+    )
+    told = F.when(F.col("status_code").isNotNull(), codes.success_flag("status_code"))
+    rows = rows.withColumn("_told", told).withColumn("validation_success", F.coalesce("validation_success", "_told"))
+    problem = (
+        F.when(F.col("company_key").isNull(), "company")
+        .when(F.col("date_of_check").isNull(), "date")
+        .when(F.col("validation_success").isNull(), "result")
+        .when(F.col("validation_success") != F.col("_told"), "contradiction")
+    )
+    kept = ["company_key", "status_code", "validation_success", "date_of_check", "total_cost"]
+    counted = rows.withColumn("problem", problem).groupBy(*kept, "problem").agg(F.count("*").alias("copies"))
+    return counted.select(*kept, "copies", "problem")
+
+
 def company_failure_rates(log: DataFrame) -> DataFrame:
     vs = F.col("validation_success")
     agg = keyed_log(log).groupBy("company_key").agg(

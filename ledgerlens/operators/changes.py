@@ -62,3 +62,38 @@ def account_changes(checks: DataFrame) -> DataFrame:
         previous["invoice_ref"].alias("previous_invoice_ref"),
         previous["checked_at"].alias("previous_checked_at"),
     )
+
+
+def account_evidence(old: DataFrame, new: DataFrame, checks: DataFrame) -> DataFrame:
+    """Whether invoices ever showed the accounts that were changed between two vendor masters.
+
+    A new account that no invoice has shown may be fraud. Checks count for every
+    vendor that has their name in either master. A check is reduced to its invoice
+    first, so the few changed vendors meet one row per invoice and account.
+    """
+    account = F.nullif(strip("bank_account"), F.lit(""))
+
+    def side(vendors: DataFrame, prefix: str) -> DataFrame:
+        return vendors.select("vendor_id", account.alias(f"{prefix}_account"), name_key("name").alias(f"_{prefix}_name"))
+
+    changed = side(old, "old").join(side(new, "new"), "vendor_id").where("not old_account <=> new_account")
+    names = F.array_distinct(F.array("_old_name", "_new_name"))
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"{s}_account").alias("account")) for s in ("old", "new")])
+    wanted = changed.select("vendor_id", F.explode(names).alias("name_key"), sides.alias("_sides"))
+    wanted = wanted.select("vendor_id", "name_key", F.inline("_sides")).where("name_key is not null and account is not null")
+
+    shown = checks.select(name_key("name").alias("name_key"), account.alias("account"), "invoice_ref", "checked_at")
+    shown = shown.where("name_key is not null and account is not null").groupBy("name_key", "account", "invoice_ref").agg(
+        F.min("checked_at").alias("_first"), F.max("checked_at").alias("_last")
+    )
+    # An invoice checked under both names of a vendor counts once.
+    met = wanted.join(shown, ["name_key", "account"]).groupBy("vendor_id", "side", "invoice_ref").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    )
+    found = met.groupBy("vendor_id").agg(
+        F.count_if(F.col("side") == "old").alias("old_invoices"),
+        F.count_if(F.col("side") == "new").alias("new_invoices"),
+        F.max(F.when(F.col("side") == "old", F.col("_last"))).alias("last_old_at"),
+        F.min(F.when(F.col("side") == "new", F.col("_first"))).alias("first_new_at"),
+    )
+    return changed.drop("_old_name", "_new_name").join(found, "vendor_id", "left").fillna(0, ["old_invoices", "new_invoices"])

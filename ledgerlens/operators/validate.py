@@ -135,6 +135,22 @@ def recheck_after_update(invoices: DataFrame, old: DataFrame, new: DataFrame, ke
     )
 
 
+def replay(outcomes: DataFrame, checks: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Past checks whose stored status differs from what their fields get today.
+
+    A check that only one of the two tables holds has no status on the other side.
+    Null differs from every code.
+    """
+    key = ["invoice_ref", "checked_at"]
+    stored = outcomes.select(*key, F.col("status_code").alias("old_status")).distinct()
+    again = match_first_vendor(checks.withColumnRenamed("name", "vendor_name").distinct(), vendors)
+    again = again.select(
+        *key, F.col("vendor_name").alias("name"), F.col("vendor.vendor_id").alias("vendor_id"), status_code().alias("new_status")
+    )
+    both = stored.join(again, key, "full").where("not old_status <=> new_status")
+    return both.select(*key, "name", "vendor_id", "old_status", "new_status")
+
+
 def with_outcome_columns(outcomes: DataFrame, checked_at: Column) -> DataFrame:
     """Add success flag, comment and the run's check time to status rows."""
     return outcomes.withColumns({

@@ -156,6 +156,18 @@ def vendor_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_vendors(spark, invoice_fields(spark, tables_dir), vendor_master(spark, tables_dir), path)
 
 
+def account_change_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank accounts changed in the vendor master, with when invoices showed the old and the new one."""
+    later = read_table(spark, tables_dir, "vendor_records_later")
+    return changes.account_evidence(vendor_master(spark, tables_dir), later, read_table(spark, tables_dir, "checked_fields"))
+
+
+def outcome_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past checks that the current rules and vendor master judge otherwise."""
+    stored = read_table(spark, tables_dir, "validation_outcomes")
+    return validate.replay(stored, read_table(spark, tables_dir, "checked_fields"), vendor_master(spark, tables_dir))
+
+
 def account_risk_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendors with failed bank account checks, and those that share details with them."""
     failures = vendor_status_summary(spark, tables_dir).select("vendor_id", F.col("account_failures").alias("own"))
@@ -304,3 +316,28 @@ SELECT doc_path, o.vendor_name, o.vendor_id AS old_vendor_id, n.vendor_id AS new
   o.status_code AS old_status, n.status_code AS new_status
 FROM ({VALIDATE_INVOICES_SQL}) o JOIN ({q.validated(q.FIELDS_AS_INVOICES, 'vendor_records_later')}) n USING (doc_path)
 WHERE o.status_code <> n.status_code"""
+
+_ACCOUNT = f"nullif({q.strip('bank_account')}, '')"
+
+ACCOUNT_CHANGE_EVIDENCE_SQL = f"""
+WITH o AS (SELECT vendor_id, {_ACCOUNT} AS account, {q.key('name')} AS k FROM vendor_records),
+n AS (SELECT vendor_id, {_ACCOUNT} AS account, {q.key('name')} AS k FROM vendor_records_later),
+c AS (SELECT DISTINCT invoice_ref, checked_at, {_ACCOUNT} AS account, {q.key('name')} AS k FROM checked_fields)
+SELECT o.vendor_id, o.account AS old_account, n.account AS new_account,
+  count(DISTINCT c.invoice_ref) FILTER (WHERE c.account = o.account) AS old_invoices,
+  count(DISTINCT c.invoice_ref) FILTER (WHERE c.account = n.account) AS new_invoices,
+  max(c.checked_at) FILTER (WHERE c.account = o.account) AS last_old_at,
+  min(c.checked_at) FILTER (WHERE c.account = n.account) AS first_new_at
+FROM o JOIN n USING (vendor_id) LEFT JOIN c ON c.k IN (o.k, n.k)
+WHERE o.account IS DISTINCT FROM n.account GROUP BY ALL"""
+
+_CHECKS_AS_INVOICES = """
+    SELECT DISTINCT struct_pack(r := invoice_ref, t := checked_at) AS doc_path, name AS vendor_name, phone_number, email, bank_account
+    FROM checked_fields"""
+
+OUTCOME_REPLAY_SQL = f"""
+SELECT coalesce(o.invoice_ref, n.doc_path.r) AS invoice_ref, coalesce(o.checked_at, n.doc_path.t) AS checked_at,
+  n.vendor_name AS name, n.vendor_id, o.status_code AS old_status, n.status_code AS new_status
+FROM (SELECT DISTINCT invoice_ref, checked_at, status_code FROM validation_outcomes) o
+FULL JOIN ({q.validated(_CHECKS_AS_INVOICES)}) n ON n.doc_path.r = o.invoice_ref AND n.doc_path.t = o.checked_at
+WHERE o.status_code IS DISTINCT FROM n.status_code"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schemas
 from ledgerlens.functions import codes
-from ledgerlens.operators import amounts, documents, extract, ocr, outcomes, validate
+from ledgerlens.operators import amounts, audit_log, documents, extract, ocr, onboarding, outcomes, validate
 from ledgerlens.operators.generate import validation_history
 from ledgerlens.plans import sqlparts as q
 from ledgerlens.plans.extraction import EXTRACT_FEATURES_SQL
@@ -314,6 +314,33 @@ def payment_release_job(spark: SparkSession, texts: DataFrame, vendors: DataFram
     return spark.read.parquet(path)
 
 
+def vendor_onboarding_job(spark: SparkSession, checks: DataFrame, vendors: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Add the vendors that checked invoices name but the master lacks.
+
+    ``<out_dir>/new_vendors`` tells which invoice each one comes from;
+    ``<out_dir>/vendor_snapshot`` is the grown master. A run against that one adds nothing.
+    """
+    last = vendors.agg(F.max("vendor_id")).first()[0] or 0
+    new = onboarding.numbered(onboarding.first_checks_of_new_vendors(checks, vendors), last, "first_checked_at", "name_key")
+    columns = schemas.VENDOR_RECORDS.fieldNames()
+    files.write_parquet(new.select(*columns, "first_invoice_ref", "first_checked_at"), f"{out_dir}/new_vendors", mode)
+    added = spark.read.parquet(f"{out_dir}/new_vendors")
+    write_vendor_snapshot(vendors.select(*columns).unionByName(added.select(*columns)), f"{out_dir}/vendor_snapshot", mode)
+    return added
+
+
+def audit_history_job(spark: SparkSession, log: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write the usable checks of the audit log to ``<out_dir>/history``, the others to ``<out_dir>/quarantine``.
+
+    The problem is known before copies are counted, so each table only groups its own rows.
+    """
+    cleaned = audit_log.cleaned_history(log)
+    files.write_parquet(cleaned.where("problem is null").drop("problem"), f"{out_dir}/history", mode)
+    files.write_parquet(cleaned.where("problem is not null"), f"{out_dir}/quarantine", mode)
+    history = spark.read.parquet(f"{out_dir}/history").withColumn("problem", F.lit(None).cast("string"))
+    return history.unionByName(spark.read.parquet(f"{out_dir}/quarantine"))
+
+
 # ---------------------------------------------------------------- over the stored tables
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -401,6 +428,15 @@ def run_payment_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_release_job(spark, texts, vendors, _fresh(spark, "payment-release"))
 
 
+def run_vendor_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checks = read_table(spark, tables_dir, "checked_fields")
+    return vendor_onboarding_job(spark, checks, read_table(spark, tables_dir, "vendor_records"), _fresh(spark, "onboarding"))
+
+
+def run_audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_history_job(spark, read_table(spark, tables_dir, "validation_log"), _fresh(spark, "audit-history"))
+
+
 def run_text_check_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = read_table(spark, tables_dir, "ocr_results")
     vendors = read_table(spark, tables_dir, "vendor_records")
@@ -452,3 +488,23 @@ FROM (
   JOIN (SELECT doc_path, CASE WHEN text = '' THEN doc_path ELSE min(doc_path) OVER (PARTITION BY text) END AS first_path
         FROM (SELECT DISTINCT doc_path, text FROM invoice_texts)) t ON t.doc_path = v.doc_path
   LEFT JOIN ({q.amounts('invoice_texts')}) a ON a.doc_path = v.doc_path) v"""
+
+_STRIPPED = ", ".join(f"nullif({q.strip(c)}, '') AS {c}" for c in onboarding.DETAILS)
+
+VENDOR_ONBOARDING_SQL = f"""
+SELECT (SELECT coalesce(max(vendor_id), 0) FROM vendor_records) + row_number() OVER (ORDER BY checked_at, name_key) AS vendor_id,
+  {_STRIPPED}, invoice_ref AS first_invoice_ref, checked_at AS first_checked_at
+FROM (SELECT *, {q.key('name')} AS name_key FROM checked_fields
+      QUALIFY row_number() OVER (PARTITION BY {q.key('name')} ORDER BY checked_at, invoice_ref) = 1)
+WHERE name_key <> '' AND name_key NOT IN (SELECT {q.key('name')} FROM vendor_records WHERE name IS NOT NULL)"""
+
+_CODE_OF_COMMENT = " ".join(f"WHEN '{text.lower()}' THEN {code}" for code, text in codes.COMMENTS.items())
+
+AUDIT_HISTORY_SQL = f"""
+SELECT company_key, status_code, validation_success, date_of_check, total_cost, count(*) AS copies,
+  CASE WHEN company_key IS NULL THEN 'company' WHEN date_of_check IS NULL THEN 'date' WHEN validation_success IS NULL THEN 'result'
+       WHEN status_code IS NOT NULL AND validation_success <> (status_code IN (-1, 1)) THEN 'contradiction' END AS problem
+FROM (SELECT company_key, status_code, coalesce(validation_success, status_code IN (-1, 1)) AS validation_success, date_of_check, total_cost
+      FROM (SELECT *, nullif({q.key('company')}, '') AS company_key,
+              CAST(CASE {q.key('comments')} {_CODE_OF_COMMENT} END AS INTEGER) AS status_code FROM validation_log))
+GROUP BY ALL"""
