@@ -19,14 +19,27 @@ from ledgerlens.llm.ranks import ROWS_PER_BUCKET, group_key, random_place, runni
 
 WORD = r"[^\x20\x09-\x0D]+"
 TICKETS_PER_TASK = 100_000
-# Primes that don't all divide any possible number of blocks.
-MULTIPLIERS = (1_000_003, 1_000_033, 1_000_037)
+PERMUTATION_ROUNDS = 32
 
 
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def permuted(index: str, size: str, *key: Column | str) -> Column:
+    """Where a keyed pseudorandom permutation of the numbers below ``size`` takes ``index``.
+
+    Each round pairs every number with another one, and a hash of the pair decides
+    whether the two change places.
+    """
+
+    def swap(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*key, turn), size) - x, size)
+        return F.when(F.xxhash64(*key, turn, F.greatest(x, other)) % 2 == 0, x).otherwise(other)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), F.col(index), swap)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """``_source, source_size, target`` from ``_source, source, source_size``.
 
@@ -113,14 +126,12 @@ def mix_sources(
     draws = draws.select("*", part.alias("part")).repartition("_source", "part")
     upto = F.least(F.col("tickets"), (F.col("part") + 1) * TICKETS_PER_TASK) - 1
     draws = draws.select("*", F.explode(F.sequence(F.col("part") * TICKETS_PER_TASK, upto)).alias("ticket"))
-    factor = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in MULTIPLIERS])
-    shift = F.pmod(F.xxhash64(F.lit(seed), "_source"), "blocks")
-    draws = draws.select(
+    draws = draws.withColumn("turn", F.expr("ticket % blocks")).select(
         "_source",
         "ticket",
         F.pmod(F.xxhash64(F.lit(seed), "_source", "ticket"), "shards").alias("shard"),
         F.expr("ticket div blocks").alias("round"),
-        ((F.col("ticket") % F.col("blocks") * factor + shift) % F.col("blocks")).alias("block"),
+        permuted("turn", "blocks", F.lit(seed), "_source").alias("block"),
     )
     # Sizes are estimated before rows are exploded, so without a hint Spark would broadcast all tickets.
     mix = draws.hint("merge").join(pieces, ["_source", "block"])

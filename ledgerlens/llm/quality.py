@@ -1,8 +1,8 @@
 """Score text quality by the labels of similar documents.
 
-A text is described by the shapes it is written in: triples of character
-classes (letter case, digits, kinds of punctuation, white space) and repeated
-words. A bounded sample of labelled documents is decomposed into latent
+A text is described by its words, by the shapes it is written in, which are
+triples of character classes (letter case, digits, kinds of punctuation, white
+space), and by repeated words. A bounded sample of labelled documents is decomposed into latent
 dimensions. Every document is then compared with all vectors of the sample, and
 the nearest vote with their labels, weighted by cosine similarity.
 """
@@ -29,7 +29,8 @@ CLASS_OF[128:] = len(CLASSES) + 3
 for number, characters in enumerate(CLASSES):
     CLASS_OF[list(characters)] = number
 TRIPLES = N_CLASSES**3
-TERMS = TRIPLES + 3
+WORDS = TRIPLES + 3  # the first of the terms that words are hashed to
+TERMS = WORDS + 2048
 ROWS = 64
 CHUNK_BYTES = 1 << 20
 
@@ -52,6 +53,8 @@ def term_counts(texts: pa.ChunkedArray) -> np.ndarray:
         triple = (kind[:-2] * N_CLASSES + kind[1:-1]) * N_CLASSES + kind[2:]
         row = np.searchsorted(words.row_starts, np.arange(lo, lo + len(triple)), "right") - 1
         counts += np.bincount(np.clip(row, 0, n - 1) * TERMS + triple, minlength=n * TERMS)
+    term = (words.hashes % np.uint64(TERMS - WORDS)).astype(np.int64)
+    counts += np.bincount(words.row * TERMS + WORDS + term, minlength=n * TERMS)
     counts = counts.reshape(n, TERMS)
     counts[np.diff(words.row_starts) == 1] = 0
     again = (words.hashes[1:] == words.hashes[:-1]) & (words.row[1:] == words.row[:-1])

@@ -90,13 +90,16 @@ def training_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words the weighted mix takes from each document."""
+    """How many words the weighted mix takes from each document, and which output shards they go to."""
     docs, mix = mixing.mix_sources(read(spark, tables, "documents"), SOURCE_WEIGHTS, block_words=64)
-    taken = mix.groupBy("_source", "start").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("_source", "start").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards")
+    )
     # Documents without words start where the next one does, and have no part in the mix.
     none = F.when(F.col("size") > 0, F.col("start"))
     return docs.withColumn("start", none).join(taken, ["_source", "start"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"),
     )
 
 

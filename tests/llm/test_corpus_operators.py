@@ -145,6 +145,28 @@ def test_mix_meets_targets_within_the_cap(docs, rows, none):
     assert [x.count() for x in mixing.mix_sources(none, (5, 2, 1))] == [0, 0]
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_blocks_are_permuted(spark, size):
+    rows = spark.range(size).withColumn("size", F.lit(size)).withColumn("key", F.lit("a"))
+    got = [r.to for r in rows.select("id", mixing.permuted("id", "size", F.lit(1), "key").alias("to")).orderBy("id").collect()]
+    assert sorted(got) == list(range(size))
+    steps = {(b - a) % size for a, b in zip(got, got[1:])}
+    assert size < 1000 or len(steps) > size / 2  # neighbours don't keep a fixed distance
+
+
+def test_every_shard_follows_the_targets(spark, tables):
+    laid, mix = mixing.mix_sources(spark.read.parquet(f"{tables}/documents.parquet"), (5, 2, 1), block_words=16, shard_blocks=2000)
+    target = {r._source: r.target for r in laid.select("_source", "target").distinct().collect()}
+    counts = {(r.shard, r._source): r.n for r in mix.groupBy("shard", "_source").agg(F.countDistinct("ticket").alias("n")).collect()}
+    shards = {shard for shard, _ in counts}
+    assert len(shards) > 3
+    for shard in shards:
+        drawn = sum(n for (s, _), n in counts.items() if s == shard)
+        for source, words in target.items():
+            share = words / sum(target.values())
+            assert abs(counts.get((shard, source), 0) - share * drawn) < 5 * (share * drawn) ** 0.5 + 3
+
+
 def test_packed_pieces_give_back_every_document(docs, rows, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
@@ -253,6 +275,16 @@ def test_quality_on_held_out_documents(spark, tables, docs, none):
     assert quality.score_quality(none, model).count() == 0
 
 
+def test_quality_tells_words_of_one_shape_apart(spark):
+    draw = random.Random(4)
+    words = {1: "river stone apple cloud tiger".split(), 0: "xqzvk wjqpf bbgtr zzkqj vvxwq".split()}
+    rows = [(k, " ".join(draw.choices(words[k % 2], k=30)), k % 2) for k in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn(frame, frame.where("doc_id < 80").select("doc_id", "quality"), "quality")
+    for row in quality.score_quality(frame.where("doc_id >= 80"), model).collect():
+        assert (row.score > 0.5) == (row.doc_id % 2 == 1)
+
+
 def test_likelihood_learns_the_order_of_words(spark, docs, none):
     draw = random.Random(1)
     text = [" ".join("one two three four".split() * draw.randint(20, 40)) for _ in range(200)]
