@@ -69,11 +69,25 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def latent_basis(x: np.ndarray, dimensions: int, passes: int = 8) -> np.ndarray:
+    """The leading right singular vectors of ``x``, by repeated products with a few random vectors.
+
+    A full decomposition would take several times the memory of ``x``.
+    """
+    size = min(dimensions + 16, *x.shape)
+    q = np.random.default_rng(5).normal(size=(x.shape[1], size)).astype(np.float32)
+    for _ in range(passes):
+        q = np.linalg.qr(x.T @ (x @ np.linalg.qr(q)[0]))[0]
+    return q @ np.linalg.svd(x @ q, full_matrices=False)[2][:dimensions].T
+
+
 def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = 48) -> Model:
-    """Latent dimensions of the sample's weighted term counts."""
-    weight = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 0.1
-    basis = np.linalg.svd(unit(terms * weight), full_matrices=False)[2][:dimensions].T
-    return Model(weight, basis, unit(terms * weight @ basis), labels.astype(np.float32))
+    """Latent dimensions of the sample's weighted term counts, which are scaled in place."""
+    weight = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + np.float32(0.1)
+    terms *= weight
+    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-12)
+    basis = latent_basis(terms, dimensions)
+    return Model(weight, basis, unit(terms @ basis), labels.astype(np.float32))
 
 
 def vote(model: Model, terms: np.ndarray, neighbours: int = 15) -> np.ndarray:
@@ -115,7 +129,11 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", t
         nothing = np.zeros((0, 0), np.float32)
         return Model(nothing, nothing, nothing, np.zeros(0, np.float32))
     rows.sort(key=lambda row: (row[0], bytes(row[1])))
-    return fit(np.stack([np.frombuffer(row[1], np.float32) for row in rows]), np.array([row[0] for row in rows]))
+    found_labels = np.array([row[0] for row in rows])
+    counts = np.empty((len(rows), TERMS), np.float32)
+    while rows:  # each row's bytes go as soon as they are copied
+        counts[len(rows) - 1] = np.frombuffer(rows.pop()[1], np.float32)
+    return fit(counts, found_labels)
 
 
 def quality_score(model: Model, text: str = "text") -> Column:
