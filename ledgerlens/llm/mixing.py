@@ -123,7 +123,9 @@ def mix_sources(
     total = F.sum("tickets").over(Window.partitionBy())
     draws = draws.withColumn("shards", F.ceil(total / shard_blocks)).where("tickets > 0")
     part = F.explode(F.sequence(F.lit(0), F.expr(f"(tickets - 1) div {TICKETS_PER_TASK}")))
-    draws = draws.select("*", part.alias("part")).repartition("_source", "part")
+    # Few bytes become many tickets here, so with no number Spark would put all parts into one task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = draws.select("*", part.alias("part")).repartition(tasks, "_source", "part")
     upto = F.least(F.col("tickets"), (F.col("part") + 1) * TICKETS_PER_TASK) - 1
     draws = draws.select("*", F.explode(F.sequence(F.col("part") * TICKETS_PER_TASK, upto)).alias("ticket"))
     draws = draws.withColumn("turn", F.expr("ticket % blocks")).select(
