@@ -77,7 +77,9 @@ def near_names(names: DataFrame, vendors: DataFrame) -> DataFrame:
     sizes = known.select(F.explode(F.array(size - 1, size, size + 1)).alias("_size")).distinct()
     near = names.select("name_key", F.length("name_key").alias("_size")).join(sizes, "_size", "left_semi")
     near = near.select("name_key", F.explode(_one_letter_less("name_key")).alias("_form"))
-    pairs = near.join(known.withColumn("_form", F.explode(_one_letter_less("_known"))), "_form")
+    # A small table of names has many forms. Merged, neither side is sent whole to every task.
+    forms = known.withColumn("_form", F.explode(_one_letter_less("_known"))).hint("merge")
+    pairs = near.join(forms, "_form")
     pairs = pairs.withColumn("distance", F.levenshtein("name_key", "_known", 1)).where("distance >= 0")
     return pairs.select("name_key", "_vendor.*", "distance").distinct()
 

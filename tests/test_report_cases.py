@@ -177,6 +177,14 @@ def test_misread_names_match_all_pairs(spark):
     same(vendors.misread_names(given, master), expected)
 
 
+def test_forms_of_names_are_not_broadcast(spark):
+    master = spark.createDataFrame([(1, "Acme", None, None, None)], schemas.VENDOR_RECORDS)
+    near = vendors.near_names(spark.createDataFrame([("acne",)], "name_key string"), master)
+    assert len(near.collect()) == 1
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_form" in plan and "BroadcastHashJoin [_form" not in plan
+
+
 def test_misread_names_are_checked_against_the_nearest_vendor(spark, master):
     rows = [
         ("known", "Acme", "111-222-3333", "a@x.example", "0012"),
