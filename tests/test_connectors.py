@@ -73,6 +73,23 @@ def test_binary_folder_listing(spark, scratch):
     assert got == stored
 
 
+def test_mounted_folder_is_not_listed_by_the_driver(spark, scratch):
+    for name in ("a.txt", "b.txt"):
+        with open(f"{scratch}/{name}", "wb") as fh:
+            fh.write(b"x")
+    texts = files.read_whole_texts(spark, scratch)
+    assert texts.count() == 2 and not texts.inputFiles()
+
+
+def test_pattern_reads_matching_and_empty_files(spark, scratch):
+    stored = {"a b+%20é.pdf": b"x\xff", "empty+%41 é.pdf": b"", "c.txt": b"y"}
+    for name, data in stored.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(data)
+    got = {os.path.basename(r["path"]): bytes(r["content"]) for r in files.read_binary_folder(spark, f"{scratch}/*.pdf").collect()}
+    assert got == {name: data for name, data in stored.items() if name.endswith("pdf")}
+
+
 def test_scans_below_a_folder_are_read_completely(spark, scratch):
     stored = {"/a b%20+é.pdf": b"1", "/x%41+y é/c d.PDF": b"\x00\xff", "/x%41+y é/deep/+%.tif": b"", "/x%41+y é/e.jpg": b"", "/😀/1.png": b"2"}
     others = {"/notes.txt": b"3", "/x%41+y é/_SUCCESS": b"", "/x%41+y é/.part.pdf": b"4"}
