@@ -103,6 +103,18 @@ def test_scans_below_a_folder_are_read_completely(spark, scratch):
         assert got == {path: (len(data), data) for path, data in stored.items()}
 
 
+def test_scans_in_many_folders_are_listed_by_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "FOLDERS_TO_DEAL", 3)
+    paths = {"/top.pdf", "/a/1.pdf", "/a/b/2.pdf", "/a/b/c/3.pdf", "/a/b/d/e/4.pdf", "/f/5.pdf", "/f/g/6.pdf", "/h/i/j/k/7.pdf"}
+    for path in paths:
+        os.makedirs(os.path.dirname(scratch + path), exist_ok=True)
+        with open(scratch + path, "wb") as fh:
+            fh.write(b"x")
+    scans = read_scans(spark, scratch)
+    assert sorted(r["path"] for r in scans.collect()) == sorted(paths)
+    assert not scans.inputFiles()
+
+
 def test_plan_of_a_large_folder_stays_small(spark, scratch):
     sizes = []
     for count in (10, 300):
