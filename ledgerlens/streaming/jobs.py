@@ -83,7 +83,7 @@ def hourly_check_counts_stream(
     cols = schemas.VALIDATION_LOG.fieldNames()
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.where(F.col("date_of_check").isNotNull()).select(*cols).distinct()
+        rows = distinct_rows(batch.where(F.col("date_of_check").isNotNull()).select(*cols))
         rows = rows.withColumn("check_day", day_partition("date_of_check")).checkpoint()
         # One row per calendar day. As a literal filter the days prune the scan.
         sizes = dict(rows.groupBy("check_day").count().collect())
@@ -95,6 +95,16 @@ def hourly_check_counts_stream(
     return start(log, write, checkpoint, **trigger)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Equal rows once.
+
+    Rows are dealt to the tasks first. Few log rows are equal, so a task that sought
+    copies in its part of a file before that would hold nearly all of it in memory.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *schemas.VALIDATION_LOG.fieldNames()).distinct()
+
+
 def spread_days(rows: DataFrame, largest: int) -> DataFrame:
     """Deal days over all tasks, so that many are written at once and each into few files.
 
@@ -112,7 +122,7 @@ def read_days(spark: SparkSession, rows_path: str, days: list[str]) -> DataFrame
 def count_hours(rows: DataFrame) -> DataFrame:
     """Checks and failures per hour, equal rows counted once."""
     vs = F.col("validation_success")
-    counts = rows.distinct().groupBy(start_of_hour("date_of_check").alias("hour")).agg(
+    counts = distinct_rows(rows).groupBy(start_of_hour("date_of_check").alias("hour")).agg(
         F.count(vs).alias("checks"), F.count_if(~vs).alias("failures")
     )
     return counts.withColumn("hour_month", F.substring(F.col("hour").cast("string"), 1, 7))

@@ -39,6 +39,13 @@ def test_alert_stream_has_one_alert_per_check(spark, scratch):
     assert got == want and len(got) == 3
 
 
+def test_rows_are_dealt_before_copies_are_sought(spark):
+    log = spark.createDataFrame([("Acme", True, "made up for the test", T0, None)], schemas.VALIDATION_LOG)
+    plan = streams.count_hours(log)._jdf.queryExecution().executedPlan().toString()
+    before = plan.split("Exchange hashpartitioning(company")[1]
+    assert "Scan" in before and "HashAggregate" not in before
+
+
 def test_hourly_counts_take_late_and_repeated_rows(spark, scratch):
     # Made-up audit rows for the test, one of them appended about two years late.
     late = ("Acme", False, "x", T0 - dt.timedelta(days=700), None)
