@@ -109,6 +109,25 @@ def test_whitening_of_close_and_missing_variances(spark, frame):
     assert whitening.whiten(frame.where("vec_id < 2")).count() == 2
 
 
+def test_whitening_passes_need_few_tasks(spark, frame):
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context = spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("whitening", "count the tasks of all passes")
+        whitening.whiten(frame)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    stages = {k for job in tracker.getJobIdsForGroup("whitening") for k in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(tasks) > 10 and sum(tasks) < 100 * len(tasks) / 4
+
+
 def test_grammar_weighs_clauses():
     score = toxicity.scorer(toxicity.Model({"stupid": 0.9, "idiot": 0.9}))
     bare, aimed = score("What an idiot."), score("You are an idiot.")
