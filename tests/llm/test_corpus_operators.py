@@ -303,6 +303,18 @@ def test_likelihood_learns_from_words_at_every_position(spark):
     assert likelihood.score(corpus.limit(1), likelihood.train(corpus)).first().per_word > -0.5
 
 
+@pytest.mark.parametrize("scale", [0.1, 40])  # scores that are small, and too large to be raised to a power of e
+def test_likelihood_of_classes_matches_a_plain_softmax(scale):
+    draw = np.random.default_rng(4)
+    parameters = draw.normal(0, scale, len(likelihood.start_parameters())).astype(np.float32)
+    entry = draw.integers(0, likelihood.CLASSES, 300)
+    sides = draw.integers(0, likelihood.CLASSES + 1, (300, 4)) + np.arange(4) * (likelihood.CLASSES + 1)
+    table, bias, weights = (x.astype(float) for x in likelihood.layers(parameters))
+    scores = np.c_[np.tanh(table[sides].sum(1) + bias), np.ones(300)] @ weights
+    expected = scores[np.arange(300), entry] - np.logaddexp.reduce(scores, axis=1)
+    assert np.allclose(likelihood.log_chances(likelihood.layers(parameters), entry, sides), expected, rtol=1e-3, atol=1e-3)
+
+
 def test_likelihood_shares_out_one_chance_among_all_words(spark):
     times = {f"v{k}": 1 + k % 40 for k in range(3000)}
     corpus = spark.createDataFrame([(k, w) for k, (w, n) in enumerate(times.items()) for _ in range(n)], "doc_id long, text string")
