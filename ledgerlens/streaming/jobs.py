@@ -102,7 +102,7 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     copies in its part of a file before that would hold nearly all of it in memory.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, *schemas.VALIDATION_LOG.fieldNames()).distinct()
+    return rows.repartition(parts, *rows.columns).distinct()
 
 
 def spread_days(rows: DataFrame, largest: int) -> DataFrame:
