@@ -128,6 +128,21 @@ def test_whitening_passes_need_few_tasks(spark, frame):
     assert len(tasks) > 10 and sum(tasks) < 100 * len(tasks) / 4
 
 
+@pytest.mark.parametrize(("most", "stages"), [(128, 1), (9, 2)])
+def test_whitening_passes_shuffle_only_many_sums(spark, monkeypatch, most, stages):
+    monkeypatch.setattr(whitening, "MOST_SUMS", most)
+    vectors = spark.range(40).select(F.array("id").alias("x")).repartition(10)
+    blocks = whitening._Blocks(vectors, 1, 10 * whitening.PARTITION_BYTES // 8)
+    context, group = spark.sparkContext, f"one pass, {most}"
+    try:
+        context.setJobGroup(group, "count the stages of a pass")
+        assert blocks.total(lambda x: x.sum()) == 780
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [stages]
+
+
 def test_grammar_weighs_clauses():
     score = toxicity.scorer(toxicity.Model({"stupid": 0.9, "idiot": 0.9}))
     bare, aimed = score("What an idiot."), score("You are an idiot.")
