@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -315,6 +316,48 @@ def test_likelihood_of_classes_matches_a_plain_softmax(scale):
     assert np.allclose(likelihood.log_chances(likelihood.layers(parameters), entry, sides), expected, rtol=1e-3, atol=1e-3)
 
 
+def test_likelihood_holds_the_scores_of_few_words_at_once():
+    sides = np.random.default_rng(5).integers(0, likelihood.CLASSES + 1, (20_000, 4))
+    model = likelihood.layers(likelihood.start_parameters())
+    tracemalloc.start()
+    try:
+        likelihood.log_chances(model, np.zeros(len(sides), int), sides)
+        assert tracemalloc.get_traced_memory()[1] < len(sides) * likelihood.CLASSES
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("scale", [0.1, 10])  # scores that are small, and too large to be raised to a power of e
+def test_likelihood_learns_by_the_plain_gradient(scale):
+    draw, n = np.random.default_rng(6), 700
+    parameters = draw.normal(0, scale, len(likelihood.start_parameters())).astype(np.float32)
+    entry = draw.integers(0, likelihood.CLASSES, n)
+    sides = draw.integers(0, likelihood.CLASSES + 1, (n, 4)) + np.arange(4) * (likelihood.CLASSES + 1)
+    table, bias, weights = (x.astype(float) for x in likelihood.layers(parameters))
+    hidden = np.c_[np.tanh(table[sides].sum(1) + bias), np.ones(n)]
+    scores = hidden @ weights
+    error = (np.exp(scores - np.logaddexp.reduce(scores, axis=1)[:, None]) - np.eye(likelihood.CLASSES)[entry]) / n
+    back = error @ weights[:-1].T * (1 - hidden[:, :-1] ** 2)
+    slope = np.zeros_like(table)
+    np.add.at(slope, sides, back[:, None])
+    expected = [v - g / np.sqrt(1 + g**2) for v, g in ((table, slope), (bias, back.sum(0)), (weights, hidden.T @ error))]
+    model = likelihood.layers(parameters)
+    likelihood.learn_batch(model, [np.ones_like(x) for x in model], entry, sides, 1)
+    assert all(np.allclose(got, want, rtol=1e-4, atol=1e-4) for got, want in zip(model, expected, strict=True))
+    assert np.abs(slope).max() > 0.001
+
+
+def test_likelihood_counts_each_occurrence_of_a_rare_word(spark):
+    texts = ["deep deep deep river", "river deep", "", "new river new", "deep"]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = []
+    for common in (likelihood.COMMON, 1):  # all words common, or all rare
+        model = likelihood.train(corpus, common=common)
+        got.append([r.log_likelihood for r in likelihood.score(corpus, model).orderBy("doc_id").collect()])
+    assert model.rare.count() == 3
+    assert np.allclose(*got, atol=1e-3)
+
+
 def test_likelihood_shares_out_one_chance_among_all_words(spark):
     times = {f"v{k}": 1 + k % 40 for k in range(3000)}
     corpus = spark.createDataFrame([(k, w) for k, (w, n) in enumerate(times.items()) for _ in range(n)], "doc_id long, text string")
